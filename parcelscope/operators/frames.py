@@ -24,3 +24,30 @@ def pivot_metrics(long: DataFrame, columns: dict, keys=()) -> DataFrame:
             for name, t in columns.items()]
     keys = list(keys)
     return long.groupBy(*keys).agg(*aggs) if keys else long.agg(*aggs)
+
+
+def global_rank(df: DataFrame, order_cols, name: str = "rank", partitions: int | None = None,
+                ) -> DataFrame:
+    """Add a 1-based rank in ``order_cols`` order without a single-task window.
+
+    Rows are range-partitioned and sorted within partitions; each row's position
+    inside its partition comes from ``monotonically_increasing_id`` (partition id in
+    the upper bits, row index in the lower 33 bits), and partition offsets come from
+    per-partition counts (a few rows).  Give a unique tie-breaker in ``order_cols``
+    for a deterministic result.
+    """
+    from parcelscope.settings import shuffle_partitions
+
+    n = partitions or shuffle_partitions(df.sparkSession)
+    placed = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("__pid", F.spark_partition_id())
+              .withColumn("__idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    from pyspark.sql import Window
+
+    counts = placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # The window runs over one row per partition.
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    return (placed.join(F.broadcast(offsets), "__pid")
+            .withColumn(name, (F.col("__off") + F.col("__idx") + 1).cast("bigint"))
+            .drop("__pid", "__idx", "__off"))

@@ -599,3 +599,41 @@ def approx_distinct_people_by_state(spark: SparkSession, base_dir: str,
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("customer_unique_id", rsd).alias("people"),
     ).orderBy("customer_state")
+
+
+# ---------------------------------------------------------------- reference SQL for streams
+
+STREAM_ORDER_QUARANTINE_SQL = f"""WITH src AS (SELECT *, row_number() OVER () AS pos FROM shop_orders),
+r AS (SELECT order_id, order_status,
+  list_sort(list_filter([
+    CASE WHEN order_id IS NULL OR customer_id IS NULL OR order_status IS NULL
+      OR order_purchase_timestamp IS NULL OR order_estimated_delivery_date IS NULL THEN 'not_null' END,
+    CASE WHEN order_status IS NOT NULL AND order_status NOT IN ('delivered', 'invoiced', 'shipped',
+      'processing', 'unavailable', 'canceled', 'created', 'approved') THEN 'status' END,
+    CASE WHEN (order_purchase_timestamp IS NOT NULL AND ({ts('order_purchase_timestamp')}) IS NULL)
+      OR (order_estimated_delivery_date IS NOT NULL AND ({ts('order_estimated_delivery_date')}) IS NULL)
+      THEN 'timestamp' END,
+    CASE WHEN order_id IS NOT NULL AND pos > min(pos) OVER (PARTITION BY order_id) THEN 'repeated' END
+  ], lambda x: x IS NOT NULL)) AS rs
+  FROM src)
+SELECT order_id, order_status, array_to_string(rs, ',') AS reasons FROM r WHERE len(rs) > 0"""
+
+STREAM_LATE_RATE_BY_MONTH_SQL = LATE_RATE_BY_MONTH_SQL
+
+STREAM_DAILY_DELIVERIES_SQL = f"""WITH {COHORT}
+SELECT CAST(order_delivered_customer_date AS DATE) AS delivery_day, count(*) AS delivered,
+  CAST(sum(is_late) AS BIGINT) AS late FROM cohort GROUP BY 1 ORDER BY 1"""
+
+STREAM_REVIEW_SCORES_BY_DAY_SQL = f"""WITH r AS (SELECT DISTINCT * FROM order_reviews),
+d AS (SELECT CAST({ts('review_creation_date')} AS DATE) AS creation_day, review_score FROM r)
+SELECT creation_day, count(*) AS reviews, avg(review_score) AS mean_score,
+  count(*) FILTER (WHERE review_score <= 2) AS low_reviews
+FROM d WHERE creation_day IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+STREAM_LATE_RATE_BY_STATE_SQL = LATE_RATE_BY_STATE_SQL
+
+STREAM_ITEM_ROLLUP_UPSERT_SQL = """SELECT order_id, count(*) AS item_count,
+  count(DISTINCT seller_id) AS seller_count,
+  coalesce(sum(CAST(price AS DECIMAL(18,2))), 0)::DOUBLE AS total_price,
+  coalesce(sum(CAST(freight_value AS DECIMAL(18,2))), 0)::DOUBLE AS total_freight
+FROM order_items GROUP BY order_id"""
