@@ -37,6 +37,20 @@ def assert_unique_key(df: DataFrame, key: str, what: str) -> None:
         raise KeyNotUniqueError(f"{what}: {key} is not unique ({shown} ...)")
 
 
+def assert_unique_keys(checks) -> None:
+    """Check several ``(df, key, what)`` keys in one job; raise naming every repeat found."""
+    frames = [key_repeats(df, key).select(F.lit(what).alias("what"), F.lit(key).alias("key"),
+                                          F.col(key).cast("string").alias("value"), "count")
+              for df, key, what in checks]
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f)
+    sample = stacked.limit(5).collect()
+    if sample:
+        shown = ", ".join(f"{r['what']}.{r['key']}={r['value']!r} x{r['count']}" for r in sample)
+        raise KeyNotUniqueError(f"key not unique: {shown} ...")
+
+
 def checked_left_join(left: DataFrame, right: DataFrame, key: str, validate: str,
                       left_name: str = "left", right_name: str = "right",
                       right_unique: bool = False) -> DataFrame:
@@ -45,14 +59,17 @@ def checked_left_join(left: DataFrame, right: DataFrame, key: str, validate: str
     ``validate`` is ``one_to_one`` (both sides unique) or ``many_to_one`` (right unique).
     Keys compare null-safely, so a null key on the left finds a null key on the right.
     ``right_unique=True`` skips the right-side check for a right side that was just
-    grouped by ``key`` (unique by construction).
+    grouped by ``key`` (unique by construction).  All checks run as one job.
     """
     if validate not in ("one_to_one", "many_to_one"):
         raise ValueError(f"unsupported validate={validate!r}")
+    checks = []
     if validate == "one_to_one":
-        assert_unique_key(left, key, left_name)
+        checks.append((left, key, left_name))
     if not right_unique:
-        assert_unique_key(right, key, right_name)
+        checks.append((right, key, right_name))
+    if checks:
+        assert_unique_keys(checks)
     r = right.withColumnRenamed(key, "__rkey")
     joined = left.join(r, left[key].eqNullSafe(r["__rkey"]), "left")
     return joined.drop("__rkey")
@@ -61,14 +78,17 @@ def checked_left_join(left: DataFrame, right: DataFrame, key: str, validate: str
 def grain_report(spark, cohort: DataFrame, base: DataFrame, key: str = "order_id") -> DataFrame:
     """One row: cohort rows, base rows, distinct keys in the base and whether all agree.
 
-    Runs two small aggregate jobs and returns their figures as a one-row frame.
+    Both sides are stacked and counted in a single aggregate job.
     """
-    cohort_rows = cohort.count()
-    b = base.agg(F.count(F.lit(1)).alias("base_rows"),
-                 F.count_distinct(F.col(key)).alias("distinct_orders")).first()
-    ok = cohort_rows == b["base_rows"] == b["distinct_orders"]
+    stacked = (cohort.select(F.lit(True).alias("__c"), F.col(key).alias("__k"))
+               .unionByName(base.select(F.lit(False).alias("__c"), F.col(key).alias("__k"))))
+    b = stacked.agg(
+        F.count_if(F.col("__c")).alias("cohort_rows"),
+        F.count_if(~F.col("__c")).alias("base_rows"),
+        F.count_distinct(F.when(~F.col("__c"), F.col("__k"))).alias("distinct_orders")).first()
+    ok = b["cohort_rows"] == b["base_rows"] == b["distinct_orders"]
     return spark.createDataFrame(
-        [(cohort_rows, b["base_rows"], b["distinct_orders"], ok)],
+        [(b["cohort_rows"], b["base_rows"], b["distinct_orders"], ok)],
         "cohort_rows bigint, base_rows bigint, distinct_orders bigint, grain_ok boolean")
 
 

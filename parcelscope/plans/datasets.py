@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import orders as O
 from parcelscope.operators.guards import (
-    GrainError, assert_unique_key, checked_left_join, grain_report)
+    GrainError, assert_unique_key, assert_unique_keys, checked_left_join, grain_report)
 from parcelscope.operators.rollups import item_rollup, item_rollup_sellers, item_totals as _totals
 from parcelscope.plans import late_delivery as L
 from parcelscope.plans.sqlparts import COHORT, TYPED_ORDERS, ts
@@ -52,15 +52,14 @@ def orders_with_items_checked_join(spark: SparkSession, base_dir: str) -> DataFr
     """Every order with its item rollup (nulls when it has no items).
 
     Fails unless order ids are unique in the orders table (checked over the whole
-    table) and in the rollup (unique by construction: it is grouped by order id).
-    The rollup is hash-partitioned by order id, so the join shuffles only the orders.
+    table) and in the rollup; both checks run as one job.  The rollup is
+    hash-partitioned by order id, so the join shuffles only the orders.
     """
     orders = read_table(spark, base_dir, ORDERS).select("order_id", "order_status")
     rollup = item_rollup_sellers(read_table(spark, base_dir, ORDER_ITEMS)).select(
         "order_id", "item_count", "seller_count", "total_price", "total_freight")
-    assert_unique_key(rollup, "order_id", "item rollup")
     return checked_left_join(orders, rollup, "order_id", "one_to_one", "shop_orders",
-                             "item rollup", right_unique=True)
+                             "item rollup")
 
 
 ORDERS_WITH_ITEMS_CHECKED_JOIN_SQL = f"""WITH {L._ROLLUP_SQL}
@@ -101,8 +100,8 @@ def analysis_base_frame(orders_raw: DataFrame, items: DataFrame, customers: Data
     cohort = O.label_cohort(orders_raw)
     customers = customers.select("customer_id", "customer_city", "customer_state")
     if check:
-        assert_unique_key(customers, "customer_id", "customers")
-        assert_unique_key(cohort, "order_id", "delivered cohort")
+        assert_unique_keys([(customers, "customer_id", "customers"),
+                            (cohort, "order_id", "delivered cohort")])
     rollup = item_rollup_sellers(items)
     with_items = cohort.join(rollup, "order_id", "left")
     cust = customers.withColumnRenamed("customer_id", "__cid")
@@ -212,8 +211,8 @@ def order_dataset_frame(orders_raw: DataFrame, items: DataFrame, customers: Data
     customers = customers.select("customer_id", "customer_city", "customer_state")
     rollup = item_rollup(items)
     if check:
-        assert_unique_key(typed, "order_id", "shop_orders")
-        assert_unique_key(customers, "customer_id", "customers")
+        assert_unique_keys([(typed, "order_id", "shop_orders"),
+                            (customers, "customer_id", "customers")])
     with_items = typed.join(rollup, "order_id", "left")
     cust = customers.withColumnRenamed("customer_id", "__cid")
     joined = with_items.join(cust, with_items["customer_id"].eqNullSafe(cust["__cid"]), "left")

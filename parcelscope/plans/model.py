@@ -65,7 +65,7 @@ def _pipeline(seed: int = 7) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[*NUMERIC_FEATURES, *[f"{c}_vec" for c in CATEGORICAL_FEATURES]],
         outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4,
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,
                         stepSize=0.1, seed=seed)
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
