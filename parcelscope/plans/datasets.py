@@ -12,7 +12,7 @@ from parcelscope.operators.guards import (
 from parcelscope.operators.rollups import item_rollup, item_rollup_sellers, item_totals as _totals
 from parcelscope.plans import late_delivery as L
 from parcelscope.plans.sqlparts import COHORT, TYPED_ORDERS, ts
-from parcelscope.settings import job_dir, shared_dir
+from parcelscope.settings import job_dir, make_dirs, shared_dir
 from parcelscope.plans.schemas import ORDER_DATASET_SCHEMA
 from parcelscope.sources.csv import read_written_csv, write_csv_table
 from parcelscope.sources.tables import (
@@ -255,14 +255,8 @@ LEFT JOIN customers cu ON t.customer_id IS NOT DISTINCT FROM cu.customer_id"""
 
 
 def _make_parent(spark: SparkSession, path: str) -> None:
-    """Create the parent folder of a job's own output (local or cluster file system)."""
-    import os
-    from urllib.parse import urlparse
-
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        os.makedirs(os.path.dirname((parsed.path if parsed.scheme else path).rstrip("/")),
-                    exist_ok=True)
+    """Create the parent folder of a job's own output."""
+    make_dirs(path.rstrip("/").rsplit("/", 1)[0])
 
 
 def typed_orders_layer(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -48,3 +48,25 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def local_path(path: str) -> str | None:
+    """The file-system path of a local (``file:`` or scheme-less) location, else None."""
+    from urllib.parse import urlparse
+
+    parsed = urlparse(path)
+    if parsed.scheme == "file":
+        return parsed.path
+    if parsed.scheme == "":
+        return path
+    return None
+
+
+def make_dirs(path: str) -> None:
+    """Create a local output folder (and parents); cluster file systems need no step,
+    Spark's writers create folders there."""
+    import os
+
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelscope.settings import local_path
 from parcelscope.sources.tables import MissingInputError
 
 # Text that dataframe tools read as missing by default; the raw exports rely on it.
@@ -28,13 +28,6 @@ class MissingOutputDirError(OSError):
     """The folder that should hold an output does not exist."""
 
 
-def _local_path(path: str) -> str | None:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path if parsed.scheme else path
-    return None
-
-
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None,
                    multiline: bool = False) -> DataFrame:
     """Read a headed CSV by column name.
@@ -44,7 +37,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     read schema by position).  A missing path, an empty file or a file without a header
     line raises.  ``multiline`` allows quoted line breaks (such files cannot be split).
     """
-    local = _local_path(path)
+    local = local_path(path)
     if local is not None and not os.path.exists(local):
         raise MissingInputError(path)
     reader = (spark.read.option("header", True).option("escape", '"')
@@ -78,7 +71,7 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None
     are escaped by doubling and zone-less timestamps use ``yyyy-MM-dd HH:mm:ss``.
     ``single_file`` is meant for small summaries only.
     """
-    local = _local_path(path)
+    local = local_path(path)
     if local is not None:
         parent = os.path.dirname(os.path.abspath(local))
         if not os.path.isdir(parent):
@@ -99,3 +92,41 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("timestampNTZFormat", CSV_TIME_FORMAT).option("mode", "FAILFAST")
             .csv(path))
+
+
+ORDER_TIME_COLUMNS = ("order_purchase_timestamp", "order_approved_at",
+                      "order_delivered_carrier_date", "order_delivered_customer_date",
+                      "order_estimated_delivery_date")
+# Tables whose free text may hold quoted line breaks; only these are read whole-file.
+MULTILINE_TABLES = ("order_reviews",)
+
+
+def _require_header(df: DataFrame, path: str, required=()) -> DataFrame:
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise EmptyInputError(f"{path} lacks header columns {missing}")
+    return df
+
+
+def load_order_tables(spark: SparkSession, orders_path: str, items_path: str,
+                      customers_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load orders (five times parsed), items and customers from headed CSV.
+
+    Each path must exist and have a header line; partial tables are accepted (only
+    the columns present are read).  Unparseable times become null.
+    """
+    from parcelscope.functions.times import parse_time
+
+    orders = read_csv_table(spark, orders_path)
+    items = read_csv_table(spark, items_path)
+    customers = read_csv_table(spark, customers_path)
+    _require_header(orders, orders_path, ("order_id",))
+    orders = orders.select([parse_time(c).alias(c) if c in ORDER_TIME_COLUMNS else F.col(c)
+                            for c in orders.columns])
+    return orders, items, customers
+
+
+def read_csv_catalog(spark: SparkSession, csv_dir: str, names) -> dict[str, DataFrame]:
+    """Raw text layer: ``<csv_dir>/<name>.csv`` for each table, every column as text."""
+    return {n: read_csv_table(spark, f"{csv_dir.rstrip('/')}/{n}.csv",
+                              multiline=n in MULTILINE_TABLES) for n in names}
