@@ -168,7 +168,7 @@ SELECT cohort_rows, base_rows, distinct_orders,
   cohort_rows = base_rows AND base_rows = distinct_orders AS grain_ok FROM s"""
 
 
-def late_delivery_report(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+def write_late_delivery_report(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Build the analysis base once and write every late-rate table from it as CSV.
 
     Returns the folder written for each table.
@@ -195,6 +195,18 @@ def late_delivery_report(spark: SparkSession, base_dir: str, out_dir: str) -> di
     return written
 
 
+def late_delivery_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         ) -> DataFrame:
+    """Write the late-delivery report tables from one analysis base; return, per table,
+    the folder written and its row count (read back from the written files)."""
+    out_dir = (out_dir or job_dir(spark, "late_delivery_report")).rstrip("/")
+    make_dirs(out_dir)
+    written = write_late_delivery_report(spark, base_dir, out_dir)
+    rows = [(name, path, spark.read.option("header", True).csv(path).count())
+            for name, path in written.items()]
+    return spark.createDataFrame(rows, "table_name string, path string, rows bigint")
+
+
 # ---------------------------------------------------------------- all-orders dataset
 
 DATASET_COLUMNS = (
