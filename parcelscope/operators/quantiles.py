@@ -14,6 +14,11 @@ the data.  :func:`exact_quantiles` instead
 Quantiles use linear interpolation between order statistics, like the common
 dataframe default: the p-quantile of n values is x[k] + f * (x[k+1] - x[k]) with
 k + f = p * (n - 1), x 0-based.
+
+When a distinct-count sketch shows that every group has at most
+``max_buffered_values`` distinct values, the per-group buffer of ``percentile`` has a
+proven size bound and that single aggregate is used instead (same result, fewer
+stages); beyond the bound the rank search runs.
 """
 
 from __future__ import annotations
@@ -24,14 +29,40 @@ from pyspark.sql import functions as F
 from parcelscope.settings import shuffle_partitions
 
 
+# Distinct values per group that ``percentile`` may hold in one aggregation buffer.
+MAX_BUFFERED_VALUES = 200_000
+# Headroom over the distinct-count estimate (its relative error is about 2%).
+SKETCH_MARGIN = 1.25
+
+
 def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), partitions: int | None = None,
-                    ) -> DataFrame:
+                    max_buffered_values: int = MAX_BUFFERED_VALUES) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     Returns one row per (group, p) with columns ``*group_cols, p, quantile``; a group
     with no non-null value yields no rows.  Nulls are skipped.
     """
     group_cols = list(group_cols)
+    if max_buffered_values > 0:
+        widest = (df.where(F.col(value).isNotNull()).groupBy(*group_cols)
+                  .agg(F.approx_count_distinct(F.col(value), 0.02).alias("d"))
+                  .agg(F.max("d")).first()[0])
+        if widest is None or widest * SKETCH_MARGIN <= max_buffered_values:
+            return _buffered_quantiles(df, value, probs, group_cols)
+    return _ranked_quantiles(df, value, probs, group_cols, partitions)
+
+
+def _buffered_quantiles(df: DataFrame, value: str, probs, group_cols) -> DataFrame:
+    """``percentile`` per group; only for groups with a checked number of distinct values."""
+    qs = F.percentile(F.col(value).cast("double"), [float(p) for p in probs])
+    agg = df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(qs.alias("qs"))
+    zipped = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
+                          F.col("qs").alias("quantile"))
+    return agg.select(*group_cols, F.inline(zipped))
+
+
+def _ranked_quantiles(df: DataFrame, value: str, probs, group_cols, partitions) -> DataFrame:
+    """The rank search over range-partitioned value counts (no group in one task)."""
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
     v = F.col(value)

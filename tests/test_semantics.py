@@ -112,8 +112,10 @@ def test_rounding_matches_dataframe_rounding(spark):
 
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
-    got = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", (0.25, 0.5, 0.75)).collect()}
-    assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
+    for buffered in (0, 100):
+        got = {r["p"]: r["quantile"]
+               for r in exact_quantiles(df, "v", (0.25, 0.5, 0.75), max_buffered_values=buffered).collect()}
+        assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
 
 
 def test_exact_quantiles_match_brute_force_with_groups_and_hot_values(spark):
@@ -127,13 +129,15 @@ def test_exact_quantiles_match_brute_force_with_groups_and_hot_values(spark):
     rows.append((9, None))
     df = spark.createDataFrame(rows, "g int, v double").repartition(5)
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    got = {(r["g"], r["p"]): r["quantile"]
-           for r in exact_quantiles(df, "v", probs, ["g"], partitions=6).collect()}
-    for g in range(4):
-        vals = np.array([v for gg, v in rows if gg == g and v is not None])
-        for p in probs:
-            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
-    assert not any(k[0] == 9 for k in got)
+    for buffered in (0, 10_000):   # rank search, then the bounded single aggregate
+        got = {(r["g"], r["p"]): r["quantile"]
+               for r in exact_quantiles(df, "v", probs, ["g"], partitions=6,
+                                        max_buffered_values=buffered).collect()}
+        for g in range(4):
+            vals = np.array([v for gg, v in rows if gg == g and v is not None])
+            for p in probs:
+                assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
+        assert not any(k[0] == 9 for k in got)
 
 
 def test_global_rank_matches_sorting(spark):
