@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.operators import orders as O
 from parcelscope.operators.guards import (
-    GrainError, assert_unique_key, assert_unique_keys, checked_left_join, grain_report)
+    assert_grain, assert_unique_keys, checked_left_join, grain_report)
 from parcelscope.operators.rollups import item_rollup, item_rollup_sellers, item_totals as _totals
 from parcelscope.plans import late_delivery as L
 from parcelscope.plans.sqlparts import COHORT, TYPED_ORDERS, ts
@@ -123,10 +123,7 @@ def build_analysis_base(spark: SparkSession, base_dir: str, check: bool = True)
     shared_dir(spark)
     base = base.checkpoint(eager=True)
     if check:
-        report = grain_report(spark, cohort, base)
-        row = report.first()
-        if not row["grain_ok"]:
-            raise GrainError(f"analysis base grain broken: {row.asDict()}")
+        assert_grain(grain_report(spark, cohort, base))
     return base
 
 
@@ -152,11 +149,7 @@ def analysis_grain_check(spark: SparkSession, base_dir: str) -> DataFrame:
     cohort, base = analysis_base_frame(
         read_table(spark, base_dir, ORDERS), read_table(spark, base_dir, ORDER_ITEMS),
         read_table(spark, base_dir, CUSTOMERS), check=False)
-    report = grain_report(spark, cohort, base)
-    row = report.first()
-    if not row["grain_ok"]:
-        raise GrainError(f"analysis base grain broken: {row.asDict()}")
-    return report
+    return assert_grain(grain_report(spark, cohort, base))
 
 
 ANALYSIS_GRAIN_CHECK_SQL = f"""WITH {COHORT}, {L._ROLLUP_SQL},

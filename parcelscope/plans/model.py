@@ -29,12 +29,24 @@ from parcelscope.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, read_tabl
 
 HOLDOUT_FROM = dt.datetime(2018, 5, 1)
 
-NUMERIC_FEATURES = (
-    "promised_days", "approval_hours", "promised_from_purchase_days", "purchase_month",
-    "purchase_weekday", "purchase_hour", "estimate_weekday", "item_count", "seller_count",
-    "total_price", "total_freight",
-)
+# Each model feature and the order facts it is computed from; every source must be
+# known at payment approval (see ``orders.APPROVAL_TIME_FEATURES``).
+FEATURE_SOURCES = {
+    "promised_days": (O.APPROVED, O.ESTIMATED),
+    "approval_hours": (O.PURCHASED, O.APPROVED),
+    "promised_from_purchase_days": (O.PURCHASED, O.ESTIMATED),
+    "purchase_month": (O.PURCHASED,),
+    "purchase_weekday": (O.PURCHASED,),
+    "purchase_hour": (O.PURCHASED,),
+    "estimate_weekday": (O.ESTIMATED,),
+    "item_count": ("item_count",),
+    "seller_count": ("seller_count",),
+    "total_price": ("total_price",),
+    "total_freight": ("total_freight",),
+    "customer_state": ("customer_state",),
+}
 CATEGORICAL_FEATURES = ("customer_state",)
+NUMERIC_FEATURES = tuple(f for f in FEATURE_SOURCES if f not in CATEGORICAL_FEATURES)
 
 
 def approval_features(orders_typed: DataFrame, items: DataFrame, customers: DataFrame,

@@ -163,3 +163,19 @@ def test_window_bins_and_non_positive_add_up_to_the_cohort(spark, sf001):
     non_pos = L.non_positive_windows(spark, sf001).first()["non_positive"]
     cohort = L.delivered_cohort(spark, sf001).count()
     assert bins + non_pos == cohort
+
+
+def test_key_is_unique_counts_two_nulls_as_a_repeat(spark):
+    from parcelscope.operators.guards import key_is_unique
+
+    assert key_is_unique(spark.createDataFrame([("a",), ("b",), (None,)], "k string"), "k")
+    assert not key_is_unique(spark.createDataFrame([("a",), (None,), (None,)], "k string"), "k")
+
+
+def test_model_features_are_known_at_approval():
+    from parcelscope.operators.orders import APPROVAL_TIME_FEATURES, CARRIER, DELIVERED
+    from parcelscope.plans.model import FEATURE_SOURCES
+
+    sources = {s for cols in FEATURE_SOURCES.values() for s in cols}
+    assert sources <= set(APPROVAL_TIME_FEATURES)
+    assert not sources & {CARRIER, DELIVERED, "order_status", "review_score"}
