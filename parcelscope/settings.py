@@ -70,3 +70,19 @@ def make_dirs(path: str) -> None:
     local = local_path(path)
     if local is not None:
         os.makedirs(local, exist_ok=True)
+
+
+def build_session(app_name: str = "parcelscope", master: str | None = None,
+                  conf: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with :data:`RECOMMENDED_CONF` and the web UI off.
+
+    On a cluster pass ``spark.checkpoint.dir`` (shared storage) in ``conf``; it is
+    read by every job that cuts lineage or keeps streaming state.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    settings = {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **(conf or {})}
+    for key, value in settings.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
