@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.numbers import money_sum, round_half_even
 from parcelscope.functions.times import parse_time
 from parcelscope.operators import orders as O
-from parcelscope.streaming.sources import latest_version, read_or_none, write_batch
+from parcelscope.streaming.sources import read_or_none, write_batch
 
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_status",
                           O.PURCHASED, O.ESTIMATED)
@@ -163,42 +163,103 @@ def with_late_pct(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- item rollup upsert
 
 PAIR_COLUMNS = ("order_id", "seller_id", "item_count", "price_total", "freight_total")
+ROLLUP_COLUMNS = ("order_id", "item_count", "seller_count", "total_price", "total_freight")
+COMPACT_EVERY = 20
+
+
+def _log_since_snapshot(spark, log_path: str, snap_path: str, upto: int, columns,
+                        ) -> tuple[DataFrame | None, DataFrame | None]:
+    """(latest snapshot taken at or before batch ``upto``, log partitions after it up to ``upto``)."""
+    snaps = read_or_none(spark, snap_path)
+    snap, since = None, -1
+    if snaps is not None:
+        top = snaps.where(F.col("upto") <= F.lit(upto)).agg(F.max("upto")).first()[0]
+        if top is not None:
+            snap, since = snaps.where(F.col("upto") == F.lit(top)).drop("upto"), top
+    log = read_or_none(spark, log_path)
+    if log is not None:
+        log = log.where((F.col("batch_id") > F.lit(since)) & (F.col("batch_id") <= F.lit(upto)))
+    return snap, log
+
+
+def _pairs_upto(spark, target_dir: str, upto: int) -> DataFrame | None:
+    """Exact (order, seller) partials over every batch up to ``upto``."""
+    snap, log = _log_since_snapshot(spark, f"{target_dir}/pairs", f"{target_dir}/pair_snapshots",
+                                    upto, PAIR_COLUMNS)
+    parts = [f.select(*PAIR_COLUMNS) for f in (snap, log) if f is not None]
+    if not parts:
+        return None
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merged.groupBy("order_id", "seller_id").agg(
+        F.sum("item_count").alias("item_count"), F.sum("price_total").alias("price_total"),
+        F.sum("freight_total").alias("freight_total"))
+
+
+def _rollup_of(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("order_id").agg(
+        F.sum("item_count").cast("bigint").alias("item_count"),
+        F.count("seller_id").alias("seller_count"),
+        F.coalesce(F.sum("price_total"), F.lit(0)).cast("double").alias("total_price"),
+        F.coalesce(F.sum("freight_total"), F.lit(0)).cast("double").alias("total_freight"))
 
 
-def item_upsert_batch(batch: DataFrame, batch_id: int, target_dir: str) -> None:
+def rollup_upto(spark, target_dir: str, upto: int | None = None) -> DataFrame | None:
+    """The rollup after batch ``upto`` (default: the last batch): the newest row of
+    each order from the latest rollup snapshot and the rollup log after it."""
+    if upto is None:
+        log = read_or_none(spark, f"{target_dir}/rollup")
+        if log is None:
+            return None
+        upto = log.agg(F.max("batch_id")).first()[0]
+    snap, log = _log_since_snapshot(spark, f"{target_dir}/rollup", f"{target_dir}/rollup_snapshots",
+                                    upto, ROLLUP_COLUMNS)
+    parts = []
+    if snap is not None:
+        parts.append(snap.select(*ROLLUP_COLUMNS, F.lit(-1).cast("long").alias("batch_id")))
+    if log is not None:
+        parts.append(log.select(*ROLLUP_COLUMNS, "batch_id"))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    newest = F.max_by(F.struct(*[F.col(c) for c in ROLLUP_COLUMNS[1:]]), F.col("batch_id"))
+    return rows.groupBy("order_id").agg(newest.alias("r")).select(
+        "order_id", *[F.col(f"r.{c}").alias(c) for c in ROLLUP_COLUMNS[1:]])
+
+
+def item_upsert_batch(batch: DataFrame, batch_id: int, target_dir: str,
+                      compact_every: int = COMPACT_EVERY) -> None:
     """Merge one batch of item rows into the per-order rollup by ``order_id``.
 
-    The merge keeps exact per-(order, seller) partials (item count, price and freight
-    in cents) so distinct sellers stay exact across batches.  Each batch writes a new
-    version of the partials and of the rollup; a replayed batch rewrites its own
-    version from the version before it, so nothing is counted twice.
+    The batch's exact (order, seller) partials (item count, price and freight in
+    cents) are appended to a log; only the orders the batch touches get new rollup
+    rows, computed from all their partials so distinct sellers stay exact.  Every
+    ``compact_every`` batches the partials and the rollup are compacted into
+    snapshots, so reads start from the last snapshot.  Each write replaces only this
+    batch's partition, so a replayed batch changes nothing.
     """
     spark = batch.sparkSession
     partial = batch.groupBy("order_id", "seller_id").agg(
         F.count("order_item_id").alias("item_count"),
         F.sum(F.col("price").cast("decimal(18,2)")).alias("price_total"),
         F.sum(F.col("freight_value").cast("decimal(18,2)")).alias("freight_total"))
-    previous = latest_version(spark, f"{target_dir}/pairs", before=batch_id)
-    merged = partial if previous is None else previous.select(*PAIR_COLUMNS).unionByName(partial)
-    pairs = merged.groupBy("order_id", "seller_id").agg(
-        F.sum("item_count").alias("item_count"), F.sum("price_total").alias("price_total"),
-        F.sum("freight_total").alias("freight_total"))
-    write_batch(pairs, f"{target_dir}/pairs", "version", batch_id)
-    pairs = latest_version(spark, f"{target_dir}/pairs", before=batch_id + 1)
-    rollup = pairs.groupBy("order_id").agg(
-        F.sum("item_count").cast("bigint").alias("item_count"),
-        F.count("seller_id").alias("seller_count"),
-        F.coalesce(F.sum("price_total"), F.lit(0)).cast("double").alias("total_price"),
-        F.coalesce(F.sum("freight_total"), F.lit(0)).cast("double").alias("total_freight"))
-    write_batch(rollup, f"{target_dir}/rollup", "version", batch_id)
+    write_batch(partial, f"{target_dir}/pairs", "batch_id", batch_id)
+    touched = partial.select("order_id").distinct()
+    history = _pairs_upto(spark, target_dir, batch_id)
+    rows = _rollup_of(history.join(touched, "order_id", "left_semi"))
+    write_batch(rows, f"{target_dir}/rollup", "batch_id", batch_id)
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        write_batch(_pairs_upto(spark, target_dir, batch_id), f"{target_dir}/pair_snapshots",
+                    "upto", batch_id)
+        write_batch(rollup_upto(spark, target_dir, batch_id), f"{target_dir}/rollup_snapshots",
+                    "upto", batch_id)
 
 
 def start_item_rollup_upsert(items_stream: DataFrame, target_dir: str, checkpoint: str,
-                             trigger: dict | None = None):
+                             trigger: dict | None = None, compact_every: int = COMPACT_EVERY):
     writer = items_stream.writeStream.foreachBatch(
-        lambda df, batch_id: item_upsert_batch(df, batch_id, target_dir))
+        lambda df, batch_id: item_upsert_batch(df, batch_id, target_dir, compact_every))
     return _start(writer, checkpoint, trigger)
 
 
 def current_rollup(spark, target_dir: str) -> DataFrame | None:
-    return latest_version(spark, f"{target_dir}/rollup")
+    return rollup_upto(spark, target_dir)

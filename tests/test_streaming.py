@@ -59,14 +59,22 @@ def test_item_upsert_equals_batch_rollup_after_restart(spark, sf0001):
     _split_to_files(items, src, 4)
     target, ckpt = os.path.join(work, "target"), os.path.join(work, "ckpt")
     J.start_item_rollup_upsert(folder_stream(spark, src, items.schema, 1), target, ckpt,
-                               trigger={"availableNow": True}).awaitTermination()
+                               trigger={"availableNow": True}, compact_every=2).awaitTermination()
     # Restart on the same checkpoint: nothing new, nothing repeated.
     J.start_item_rollup_upsert(folder_stream(spark, src, items.schema, 1), target, ckpt,
-                               trigger={"availableNow": True}).awaitTermination()
+                               trigger={"availableNow": True}, compact_every=2).awaitTermination()
     got = sorted(tuple(r) for r in J.current_rollup(spark, target).select(
         "order_id", "item_count", "seller_count", "total_price", "total_freight").collect())
     want = sorted(tuple(r) for r in item_rollup_sellers(items).collect())
     assert got == want
+    # Replaying the last batch (same id, same rows) after a failure changes nothing.
+    files = sorted((os.path.getmtime(os.path.join(src, f)), f) for f in os.listdir(src)
+                   if f.endswith(".parquet"))
+    last = spark.read.parquet(os.path.join(src, files[-1][1]))
+    J.item_upsert_batch(last, len(files) - 1, target, compact_every=2)
+    again = sorted(tuple(r) for r in J.current_rollup(spark, target).select(
+        "order_id", "item_count", "seller_count", "total_price", "total_freight").collect())
+    assert again == want
 
 
 def test_running_month_rates_count_every_file_once(spark, sf0001):
