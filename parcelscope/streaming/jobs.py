@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.numbers import money_sum, round_half_even
 from parcelscope.functions.times import parse_time
 from parcelscope.operators import orders as O
+from parcelscope.streaming import logtables as T
 from parcelscope.streaming.sources import read_or_none, write_batch
 
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_status",
@@ -167,30 +168,16 @@ ROLLUP_COLUMNS = ("order_id", "item_count", "seller_count", "total_price", "tota
 COMPACT_EVERY = 20
 
 
-def _log_since_snapshot(spark, log_path: str, snap_path: str, upto: int, columns,
-                        ) -> tuple[DataFrame | None, DataFrame | None]:
-    """(latest snapshot taken at or before batch ``upto``, log partitions after it up to ``upto``)."""
-    snaps = read_or_none(spark, snap_path)
-    snap, since = None, -1
-    if snaps is not None:
-        top = snaps.where(F.col("upto") <= F.lit(upto)).agg(F.max("upto")).first()[0]
-        if top is not None:
-            snap, since = snaps.where(F.col("upto") == F.lit(top)).drop("upto"), top
-    log = read_or_none(spark, log_path)
-    if log is not None:
-        log = log.where((F.col("batch_id") > F.lit(since)) & (F.col("batch_id") <= F.lit(upto)))
-    return snap, log
-
-
-def _pairs_upto(spark, target_dir: str, upto: int) -> DataFrame | None:
-    """Exact (order, seller) partials over every batch up to ``upto``."""
-    snap, log = _log_since_snapshot(spark, f"{target_dir}/pairs", f"{target_dir}/pair_snapshots",
-                                    upto, PAIR_COLUMNS)
-    parts = [f.select(*PAIR_COLUMNS) for f in (snap, log) if f is not None]
-    if not parts:
+def _pairs_upto(spark, target_dir: str, upto: int, keys: DataFrame | None = None,
+                ) -> DataFrame | None:
+    """Exact (order, seller) partials over every batch up to ``upto`` (optionally only
+    for the orders in ``keys``)."""
+    rows = T.rows_upto(spark, f"{target_dir}/pairs", upto, PAIR_COLUMNS)
+    if rows is None:
         return None
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return merged.groupBy("order_id", "seller_id").agg(
+    if keys is not None:
+        rows = rows.join(keys, "order_id", "left_semi")
+    return rows.groupBy("order_id", "seller_id").agg(
         F.sum("item_count").alias("item_count"), F.sum("price_total").alias("price_total"),
         F.sum("freight_total").alias("freight_total"))
 
@@ -206,24 +193,13 @@ def _rollup_of(pairs: DataFrame) -> DataFrame:
 def rollup_upto(spark, target_dir: str, upto: int | None = None) -> DataFrame | None:
     """The rollup after batch ``upto`` (default: the last batch): the newest row of
     each order from the latest rollup snapshot and the rollup log after it."""
+    folder = f"{target_dir}/rollup"
     if upto is None:
-        log = read_or_none(spark, f"{target_dir}/rollup")
-        if log is None:
+        upto = T.last_batch(spark, folder)
+        if upto is None:
             return None
-        upto = log.agg(F.max("batch_id")).first()[0]
-    snap, log = _log_since_snapshot(spark, f"{target_dir}/rollup", f"{target_dir}/rollup_snapshots",
-                                    upto, ROLLUP_COLUMNS)
-    parts = []
-    if snap is not None:
-        parts.append(snap.select(*ROLLUP_COLUMNS, F.lit(-1).cast("long").alias("batch_id")))
-    if log is not None:
-        parts.append(log.select(*ROLLUP_COLUMNS, "batch_id"))
-    if not parts:
-        return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    newest = F.max_by(F.struct(*[F.col(c) for c in ROLLUP_COLUMNS[1:]]), F.col("batch_id"))
-    return rows.groupBy("order_id").agg(newest.alias("r")).select(
-        "order_id", *[F.col(f"r.{c}").alias(c) for c in ROLLUP_COLUMNS[1:]])
+    rows = T.rows_upto(spark, folder, upto, ROLLUP_COLUMNS)
+    return None if rows is None else T.newest_per_key(rows, "order_id", ROLLUP_COLUMNS)
 
 
 def item_upsert_batch(batch: DataFrame, batch_id: int, target_dir: str,
@@ -242,16 +218,13 @@ def item_upsert_batch(batch: DataFrame, batch_id: int, target_dir: str,
         F.count("order_item_id").alias("item_count"),
         F.sum(F.col("price").cast("decimal(18,2)")).alias("price_total"),
         F.sum(F.col("freight_value").cast("decimal(18,2)")).alias("freight_total"))
-    write_batch(partial, f"{target_dir}/pairs", "batch_id", batch_id)
+    T.append(partial, f"{target_dir}/pairs", batch_id)
     touched = partial.select("order_id").distinct()
-    history = _pairs_upto(spark, target_dir, batch_id)
-    rows = _rollup_of(history.join(touched, "order_id", "left_semi"))
-    write_batch(rows, f"{target_dir}/rollup", "batch_id", batch_id)
+    T.append(_rollup_of(_pairs_upto(spark, target_dir, batch_id, touched)),
+             f"{target_dir}/rollup", batch_id)
     if compact_every and batch_id % compact_every == compact_every - 1:
-        write_batch(_pairs_upto(spark, target_dir, batch_id), f"{target_dir}/pair_snapshots",
-                    "upto", batch_id)
-        write_batch(rollup_upto(spark, target_dir, batch_id), f"{target_dir}/rollup_snapshots",
-                    "upto", batch_id)
+        T.snapshot(_pairs_upto(spark, target_dir, batch_id), f"{target_dir}/pairs", batch_id)
+        T.snapshot(rollup_upto(spark, target_dir, batch_id), f"{target_dir}/rollup", batch_id)
 
 
 def start_item_rollup_upsert(items_stream: DataFrame, target_dir: str, checkpoint: str,

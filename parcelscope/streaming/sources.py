@@ -75,18 +75,3 @@ def write_batch(df: DataFrame, path: str, column: str, batch_id: int) -> None:
     """
     (df.withColumn(column, F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
-
-
-def latest_version(spark: SparkSession, path: str, before: int | None = None,
-                   column: str = "version") -> DataFrame | None:
-    """Rows of the newest committed version of a versioned folder (optionally older
-    than ``before``), without the version column; None when there is none."""
-    df = read_or_none(spark, path)
-    if df is None:
-        return None
-    if before is not None:
-        df = df.where(F.col(column) < F.lit(before))
-    top = df.agg(F.max(column)).first()[0]
-    if top is None:
-        return None
-    return df.where(F.col(column) == F.lit(top)).drop(column)

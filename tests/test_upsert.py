@@ -29,7 +29,8 @@ def test_items_before_orders_changes_and_replays(spark):
         ([_order("o3", "c9", "canceled", None)], [], [("c2", "u2", 1001, "b", "RJ")]),
     ]
     for n, (orders, items, customers) in enumerate(batches):
-        assert apply_batch(spark, state, n, df(orders, o), df(items, i), df(customers, c))
+        assert apply_batch(spark, state, n, df(orders, o), df(items, i), df(customers, c),
+                           compact_every=2)
     # Replaying batch 1 after a restart changes nothing.
     orders, items, customers = batches[1]
     assert not apply_batch(spark, state, 1, df(orders, o), df(items, i), df(customers, c))
