@@ -38,6 +38,8 @@ JOBS = {
         "monthly_order_volume": late_delivery.monthly_order_volume,
         "delivery_delay_by_state": late_delivery.delivery_delay_by_state,
         "seller_handover_compliance": late_delivery.seller_handover_compliance,
+        "late_rate_by_handover_delay": late_delivery.late_rate_by_handover_delay,
+        "customer_state_mismatch": audit.customer_state_mismatch,
         "approx_promised_days_quantiles": late_delivery.approx_promised_days_quantiles,
         "approx_medians_by_label": late_delivery.approx_medians_by_label,
         "approx_distinct_people_by_state": late_delivery.approx_distinct_people_by_state,

@@ -284,3 +284,41 @@ def zip_centroid_outlier_trim(spark: SparkSession, base_dir: str,
                               max_deviation: float = 3.0) -> DataFrame:
     """Robust coordinate per zip prefix by iteratively dropping far points."""
     return trim_outliers(read_table(spark, base_dir, "geolocation"), max_deviation)
+
+
+def customer_state_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stated customer state: customers whose zip prefix's points mostly lie in
+    another state.
+
+    A prefix's state is the most frequent ``geolocation_state`` among its distinct
+    points (ties to the smallest code).  Customers whose prefix has no points are not
+    judged.  Both sides are reduced to one row per prefix before they meet.
+    """
+    geo = read_table(spark, base_dir, "geolocation").select(
+        "geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city",
+        "geolocation_state").distinct()
+    votes = geo.groupBy("geolocation_zip_code_prefix", "geolocation_state").agg(
+        F.count(F.lit(1)).alias("n"))
+    top = votes.groupBy("geolocation_zip_code_prefix").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("geolocation_state").alias("s")))
+        .alias("t")).select(F.col("geolocation_zip_code_prefix").alias("zip"),
+                            F.col("t.s").alias("zip_state"))
+    customers = read_table(spark, base_dir, "customers").select(
+        "customer_state", F.col("customer_zip_code_prefix").alias("zip"))
+    judged = customers.join(top, "zip", "inner")
+    return judged.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("customer_state") != F.col("zip_state")).alias("mismatched"),
+    ).withColumn("mismatch_pct", round_half_even(F.col("mismatched") * F.lit(100.0) / F.col("customers"))
+                 ).orderBy("customer_state")
+
+
+CUSTOMER_STATE_MISMATCH_SQL = """WITH g AS (SELECT DISTINCT * FROM geolocation),
+v AS (SELECT geolocation_zip_code_prefix AS zip, geolocation_state AS s, count(*) AS n FROM g GROUP BY 1, 2),
+t AS (SELECT zip, arg_min(s, (-n, s)) AS zip_state FROM v GROUP BY zip)
+SELECT customer_state, count(*) AS customers,
+  count(*) FILTER (WHERE customer_state <> zip_state) AS mismatched,
+  round_even(CAST(count(*) FILTER (WHERE customer_state <> zip_state) AS DOUBLE) * 100.0 / count(*) * 100, 0) / 100
+    AS mismatch_pct
+FROM customers c JOIN t ON c.customer_zip_code_prefix = t.zip
+GROUP BY customer_state ORDER BY customer_state"""

@@ -637,3 +637,42 @@ STREAM_ITEM_ROLLUP_UPSERT_SQL = """SELECT order_id, count(*) AS item_count,
   coalesce(sum(CAST(price AS DECIMAL(18,2))), 0)::DOUBLE AS total_price,
   coalesce(sum(CAST(freight_value AS DECIMAL(18,2))), 0)::DOUBLE AS total_freight
 FROM order_items GROUP BY order_id"""
+
+
+# ---------------------------------------------------------------- diagnostics
+
+# Hours from payment approval to carrier handover, closed on the right:
+# (ordinal, label, lower, upper); None means "above the lower bound".
+HANDOVER_HOUR_BINS = (
+    (1, "<=24h", None, 24.0),
+    (2, "24-48h", 24.0, 48.0),
+    (3, "48-72h", 48.0, 72.0),
+    (4, "72-120h", 72.0, 120.0),
+    (5, ">120h", 120.0, None),
+)
+
+
+def late_rate_by_handover_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Late rate by hours between approval and carrier handover (a diagnostic of the
+    seller side; handover happens after approval, so it is not a model feature)."""
+    cohort = O.label_cohort(_orders(spark, base_dir))
+    hours = day_fraction_between(O.APPROVED, O.CARRIER) * 24
+    binned = cohort.withColumn("h", hours).where(F.col("h").isNotNull())
+    ordinal, label = None, None
+    for n, name, lo, hi in HANDOVER_HOUR_BINS:
+        cond = ((F.col("h") > lo) if lo is not None else F.lit(True)) & \
+               ((F.col("h") <= hi) if hi is not None else F.lit(True))
+        ordinal = F.when(cond, F.lit(n)) if ordinal is None else ordinal.when(cond, F.lit(n))
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    binned = binned.withColumns({"bucket": ordinal, "bucket_label": label})
+    return (rate_table(binned, ["bucket", "bucket_label"])
+            .select("bucket", "bucket_label", "orders", "late", "late_pct").orderBy("bucket"))
+
+
+LATE_RATE_BY_HANDOVER_DELAY_SQL = f"""WITH {COHORT},
+h AS (SELECT is_late, date_diff('microsecond', order_approved_at,
+        order_delivered_carrier_date) / 3600000000.0 AS h FROM cohort),
+b AS (SELECT is_late, CAST(CASE WHEN h <= 24 THEN 1 WHEN h <= 48 THEN 2 WHEN h <= 72 THEN 3
+        WHEN h <= 120 THEN 4 ELSE 5 END AS INTEGER) AS bucket FROM h WHERE h IS NOT NULL)
+SELECT bucket, ['<=24h', '24-48h', '48-72h', '72-120h', '>120h'][bucket] AS bucket_label,
+  {_RATE_SQL} FROM b GROUP BY bucket ORDER BY bucket"""
