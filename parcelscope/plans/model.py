@@ -103,23 +103,28 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def late_delivery_model_training(spark: SparkSession, base_dir: str,
                                  model_dir: str | None = None) -> DataFrame:
-    """Train on cohort orders bought before the hold-out date, save the model and its
-    held-out ROC AUC, and return the scored hold-out orders."""
+    """Train on cohort orders bought before the hold-out date; save the model, the
+    scored hold-out orders and their ROC AUC (``report``); return the saved scores."""
     model_dir = (model_dir or job_dir(spark, "late_model")).rstrip("/")
     data = _labelled(spark, base_dir).persist()
-    cut = F.lit(HOLDOUT_FROM).cast("timestamp_ntz")
-    train = data.where(F.col(O.PURCHASED) < cut)
-    held = data.where(F.col(O.PURCHASED) >= cut)
-    model = train_late_model(train, f"{model_dir}/model")
-    scored = score(model, held)
+    try:
+        cut = F.lit(HOLDOUT_FROM).cast("timestamp_ntz")
+        train = data.where(F.col(O.PURCHASED) < cut)
+        held = data.where(F.col(O.PURCHASED) >= cut)
+        model = train_late_model(train, f"{model_dir}/model")
+        scored = score(model, held).select(
+            "order_id", F.col("is_late").cast("tinyint").alias("is_late"), "late_probability",
+            "rawPrediction", "label")
+        scored.write.mode("overwrite").parquet(f"{model_dir}/heldout_scores")
+    finally:
+        data.unpersist()
+    saved = spark.read.parquet(f"{model_dir}/heldout_scores")
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored)
+                                        metricName="areaUnderROC").evaluate(saved)
     report = {"heldout_auc": auc, "holdout_from": HOLDOUT_FROM.isoformat()}
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode(
         "overwrite").text(f"{model_dir}/report")
-    out = scored.select("order_id", F.col("is_late").cast("tinyint").alias("is_late"),
-                        "late_probability")
-    return out
+    return saved.select("order_id", "is_late", "late_probability")
 
 
 def late_risk_scoring(spark: SparkSession, base_dir: str, model_dir: str | None = None,
