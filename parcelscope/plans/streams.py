@@ -16,7 +16,7 @@ from parcelscope.operators import orders as O
 from parcelscope.settings import job_dir
 from parcelscope.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, read_table
 from parcelscope.streaming import jobs as J
-from parcelscope.streaming.sources import read_or_none, table_stream
+from parcelscope.streaming.sources import table_stream
 
 MIN_STATE_ORDERS = 100
 
@@ -37,7 +37,7 @@ def stream_order_quarantine(spark: SparkSession, base_dir: str, work_dir: str |
     """Validate streamed orders; return the quarantine (order id, status, reasons)."""
     work, ckpt = _dirs(spark, "order_quarantine", work_dir)
     _run(J.start_order_quarantine(table_stream(spark, base_dir, ORDERS), work, ckpt))
-    q = read_or_none(spark, f"{work}/quarantine")
+    q = J.quarantined_orders(spark, work)
     if q is None:
         return spark.createDataFrame([], "order_id string, order_status string, reasons string")
     return q.select("order_id", "order_status", "reasons")

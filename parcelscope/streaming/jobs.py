@@ -53,39 +53,50 @@ def quarantine_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Split one micro-batch into clean rows and quarantined rows with reasons.
 
     ``repeated`` marks a row whose order id appeared earlier in the stream: in an
-    earlier batch (the ``seen`` table) or earlier in this batch (file time, path and
-    row index order).  Per-id minima are partial aggregates, so a hot id is cheap.
+    earlier batch (any row already written, clean or quarantined) or earlier in this
+    batch (file time, path and row index order).  Per-id minima are partial
+    aggregates, so a hot id is cheap.  Both outcomes are written in one job as
+    partitions ``outcome=clean`` and ``outcome=quarantine`` of this batch.
     """
     spark = batch.sparkSession
     batch = order_rule_reasons(batch)
     firsts = (batch.where(F.col("order_id").isNotNull()).groupBy("order_id")
               .agg(F.min("_position").alias("_first")))
-    seen = read_or_none(spark, f"{out_dir}/seen")
-    if seen is not None:
-        earlier = seen.where(F.col("batch_id") < F.lit(batch_id)).select("order_id")
-        firsts_new = firsts.join(earlier, "order_id", "left_anti")
-    else:
-        firsts_new = firsts
-    flagged = batch.join(firsts_new, "order_id", "left").withColumn(
+    written = read_or_none(spark, f"{out_dir}/orders")
+    if written is not None:
+        earlier = (written.where(F.col("batch_id") < F.lit(batch_id))
+                   .where(F.col("order_id").isNotNull()).select("order_id"))
+        firsts = firsts.join(earlier, "order_id", "left_anti")
+    flagged = batch.join(firsts, "order_id", "left").withColumn(
         "_repeated", F.col("order_id").isNotNull()
         & (F.col("_first").isNull() | (F.col("_position") != F.col("_first"))))
     reasons = F.array_join(F.array_sort(F.array_compact(F.concat(
         F.col("_static"), F.array(F.when(F.col("_repeated"), F.lit("repeated")))))), ",")
-    flagged = flagged.withColumn("reasons", reasons).persist()
-    try:
-        write_batch(flagged.where(F.col("reasons") == "").select(*O.ORDER_COLUMNS),
-                    f"{out_dir}/clean", "batch_id", batch_id)
-        write_batch(flagged.where(F.col("reasons") != "").select(*O.ORDER_COLUMNS, "reasons"),
-                    f"{out_dir}/quarantine", "batch_id", batch_id)
-        write_batch(firsts.select("order_id"), f"{out_dir}/seen", "batch_id", batch_id)
-    finally:
-        flagged.unpersist()
+    out = flagged.select(*O.ORDER_COLUMNS, reasons.alias("reasons")).withColumn(
+        "outcome", F.when(F.col("reasons") == "", F.lit("clean")).otherwise(F.lit("quarantine")))
+    (out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "outcome")
+     .parquet(f"{out_dir}/orders"))
+
+
+def clean_orders(spark, out_dir: str) -> DataFrame | None:
+    """Rows that passed every rule, as they arrived."""
+    rows = read_or_none(spark, f"{out_dir}/orders")
+    return None if rows is None else rows.where(F.col("outcome") == "clean").select(*O.ORDER_COLUMNS)
+
+
+def quarantined_orders(spark, out_dir: str) -> DataFrame | None:
+    """Rows that broke a rule, with ``reasons``."""
+    rows = read_or_none(spark, f"{out_dir}/orders")
+    return None if rows is None else rows.where(F.col("outcome") == "quarantine").select(
+        *O.ORDER_COLUMNS, "reasons")
 
 
 def start_order_quarantine(orders_stream: DataFrame, out_dir: str, checkpoint: str,
                            trigger: dict | None = None):
-    """Validate streamed orders; append clean rows to ``clean`` and failing rows with
-    their reasons to ``quarantine`` under ``out_dir``."""
+    """Validate streamed orders; append clean rows and failing rows with their reasons
+    under ``out_dir`` (read them with :func:`clean_orders` and
+    :func:`quarantined_orders`)."""
     writer = orders_stream.writeStream.foreachBatch(
         lambda df, batch_id: quarantine_batch(df, batch_id, out_dir))
     return _start(writer, checkpoint, trigger)

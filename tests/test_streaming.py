@@ -9,7 +9,7 @@ from parcelscope.operators.rollups import item_rollup_sellers
 from parcelscope.plans import streams as S
 from parcelscope.sources.tables import read_table
 from parcelscope.streaming import jobs as J
-from parcelscope.streaming.sources import folder_stream, read_or_none
+from parcelscope.streaming.sources import folder_stream
 
 
 def _split_to_files(df, folder, parts):
@@ -45,10 +45,10 @@ def test_quarantine_across_batches_and_restart(spark):
     spark.createDataFrame(rows[3:], ddl).coalesce(1).write.mode("append").parquet(src)
     S._run(J.start_order_quarantine(folder_stream(spark, src, schema, 1), out, ckpt))
     S._run(J.start_order_quarantine(folder_stream(spark, src, schema, 1), out, ckpt))
-    q = sorted((r["order_id"], r["reasons"]) for r in read_or_none(spark, f"{out}/quarantine").collect())
+    q = sorted((r["order_id"], r["reasons"]) for r in J.quarantined_orders(spark, out).collect())
     assert q == [("o1", "repeated,timestamp"), ("o2", "status"), ("o3", "not_null"),
                  ("o3", "repeated")]
-    clean = sorted(r["order_id"] for r in read_or_none(spark, f"{out}/clean").collect())
+    clean = sorted(r["order_id"] for r in J.clean_orders(spark, out).collect())
     assert clean == ["o1"]
 
 
