@@ -15,10 +15,10 @@ Quantiles use linear interpolation between order statistics, like the common
 dataframe default: the p-quantile of n values is x[k] + f * (x[k+1] - x[k]) with
 k + f = p * (n - 1), x 0-based.
 
-When a distinct-count sketch shows that every group has at most
-``max_buffered_values`` distinct values, the per-group buffer of ``percentile`` has a
-proven size bound and that single aggregate is used instead (same result, fewer
-stages); beyond the bound the rank search runs.
+A caller that expects few distinct values per group (counts, codes) may pass
+``max_buffered_values``: a distinct-count sketch then checks the bound (one extra pass
+over the input), and within it the single ``percentile`` aggregate runs with a proven
+buffer size; beyond it the rank search runs.  By default no sketch pass is made.
 """
 
 from __future__ import annotations
@@ -29,20 +29,22 @@ from pyspark.sql import functions as F
 from parcelscope.settings import shuffle_partitions
 
 
-# Distinct values per group that ``percentile`` may hold in one aggregation buffer.
+# Largest number of distinct values per group a caller may allow ``percentile`` to hold.
 MAX_BUFFERED_VALUES = 200_000
 # Headroom over the distinct-count estimate (its relative error is about 2%).
 SKETCH_MARGIN = 1.25
 
 
 def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), partitions: int | None = None,
-                    max_buffered_values: int = MAX_BUFFERED_VALUES) -> DataFrame:
+                    max_buffered_values: int = 0) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     Returns one row per (group, p) with columns ``*group_cols, p, quantile``; a group
     with no non-null value yields no rows.  Nulls are skipped.
     """
     group_cols = list(group_cols)
+    if max_buffered_values > MAX_BUFFERED_VALUES:
+        raise ValueError(f"max_buffered_values above {MAX_BUFFERED_VALUES}")
     if max_buffered_values > 0:
         widest = (df.where(F.col(value).isNotNull()).groupBy(*group_cols)
                   .agg(F.approx_count_distinct(F.col(value), 0.02).alias("d"))
