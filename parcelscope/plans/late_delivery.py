@@ -601,7 +601,7 @@ def approx_distinct_people_by_state(spark: SparkSession, base_dir: str,
     ).orderBy("customer_state")
 
 
-# ---------------------------------------------------------------- reference SQL for streams
+# ---------------------------------------------------------------- expected-result SQL for streams
 
 STREAM_ORDER_QUARANTINE_SQL = f"""WITH src AS (SELECT *, row_number() OVER () AS pos FROM shop_orders),
 r AS (SELECT order_id, order_status,

@@ -1,4 +1,4 @@
-"""Fragments shared by the reference SQL statements (DuckDB dialect) used to test jobs.
+"""Fragments shared by the expected-result SQL statements (DuckDB dialect) used to test jobs.
 
 The statements read the raw tables registered as views under their table names.
 """
