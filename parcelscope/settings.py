@@ -6,13 +6,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session options that suit the jobs: adaptive execution re-plans joins at run time
-# (broadcasts a side that turns out small, splits skewed partitions) and zone-less
-# timestamps keep every day 86,400 seconds long.
+# Session options that suit the jobs.
+# * Adaptive execution re-plans joins at run time: it broadcasts a side only once its
+#   actual size is known to be small, and otherwise splits skewed partitions of the
+#   streamed side.  Every join whose key can be hot (seller, product, zip prefix,
+#   order) keeps the large, possibly skewed table on that side.
+# * Shuffle partitions: set spark.sql.shuffle.partitions high (for ~100 TB inputs on
+#   the order of 10,000-20,000) and let coalescing merge small ones towards the
+#   advisory size; 256 MB input splits keep scan tasks in memory.
+# * Zone-less timestamps keep every day 86,400 seconds long; the UTC session zone
+#   keeps any zoned value stable.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
