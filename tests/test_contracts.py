@@ -121,7 +121,13 @@ def test_summary_counts_add_up_and_keep_ties_in_key_order(spark):
         ("order_status", 2), ("customer_id", 1)]
 
 
-def test_row_rules_run_in_one_scan_without_python(spark):
-    plan = validate_frame(_orders(spark).where(F.lit(True)), C.CUSTOMERS_CONTRACT)
+def test_row_rules_run_in_one_scan_without_python(spark, sf0001):
+    from parcelscope.sources.tables import read_table
+
+    items = read_table(spark, sf0001, "order_items")   # no unique column: row rules only
+    plan = validate_frame(items, C.ORDER_ITEMS_CONTRACT)
+    plan.collect()
     text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan parquet") == 1
+    assert "Exchange" not in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text

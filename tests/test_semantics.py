@@ -179,3 +179,12 @@ def test_model_features_are_known_at_approval():
     sources = {s for cols in FEATURE_SOURCES.values() for s in cols}
     assert sources <= set(APPROVAL_TIME_FEATURES)
     assert not sources & {CARRIER, DELIVERED, "order_status", "review_score"}
+
+
+def test_equal_rates_are_ordered_by_state(spark):
+    from parcelscope.plans.late_delivery import late_rate_by_state_from_base
+
+    rows = [("BA", 1), ("BA", 0), ("AL", 0), ("AL", 1), ("SP", 1), ("SP", 1)]
+    base = spark.createDataFrame(rows, "customer_state string, is_late int")
+    got = [r["customer_state"] for r in late_rate_by_state_from_base(base, min_orders=1).collect()]
+    assert got == ["SP", "AL", "BA"]
