@@ -53,13 +53,16 @@ def assert_unique_keys(checks) -> None:
 
 def checked_left_join(left: DataFrame, right: DataFrame, key: str, validate: str,
                       left_name: str = "left", right_name: str = "right",
-                      right_unique: bool = False) -> DataFrame:
+                      right_unique: bool = False, null_safe: bool = True) -> DataFrame:
     """Left join on ``key`` after checking cardinality over each *whole* side.
 
     ``validate`` is ``one_to_one`` (both sides unique) or ``many_to_one`` (right unique).
     Keys compare null-safely, so a null key on the left finds a null key on the right.
     ``right_unique=True`` skips the right-side check for a right side that was just
     grouped by ``key`` (unique by construction).  All checks run as one job.
+    ``null_safe=False`` joins on plain equality, for a left key that is never null;
+    a side already partitioned by ``key`` (an aggregate) is then joined without
+    shuffling it again.
     """
     if validate not in ("one_to_one", "many_to_one"):
         raise ValueError(f"unsupported validate={validate!r}")
@@ -70,6 +73,8 @@ def checked_left_join(left: DataFrame, right: DataFrame, key: str, validate: str
         checks.append((right, key, right_name))
     if checks:
         assert_unique_keys(checks)
+    if not null_safe:
+        return left.join(right, key, "left")
     r = right.withColumnRenamed(key, "__rkey")
     joined = left.join(r, left[key].eqNullSafe(r["__rkey"]), "left")
     return joined.drop("__rkey")

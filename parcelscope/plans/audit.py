@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from parcelscope import catalog as C
 from parcelscope.functions.numbers import round_half_even
 from parcelscope.operators import orders as O
-from parcelscope.operators.audit import key_uniqueness, orphan_rows, relationship_stats
+from parcelscope.operators.audit import (
+    key_presence, key_uniqueness, orphan_rows, relationship_stats)
 from parcelscope.operators.frames import pivot_metrics
 from parcelscope.operators.geo import prefix_centroids, trim_outliers
 from parcelscope.operators.profile import profile_columns
@@ -143,19 +144,17 @@ GROUP BY 1 ORDER BY 1"""
 
 def zip_prefix_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer and seller rows whose zip prefix has no geolocation point."""
-    geo = read_table(spark, base_dir, "geolocation").select(
-        F.col("geolocation_zip_code_prefix").alias("zip")).distinct()
+    geo = read_table(spark, base_dir, "geolocation")
 
     def side(name, table, col):
-        df = read_table(spark, base_dir, table).select(F.col(col).alias("zip"))
-        counts = df.groupBy("zip").agg(F.count(F.lit(1)).alias("n"))
-        marked = geo.select(F.col("zip").alias("g"), F.lit(True).alias("covered"))
-        joined = counts.join(marked, counts["zip"].eqNullSafe(marked["g"]), "left")
-        return joined.agg(
-            F.sum("n").cast("bigint").alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("covered").isNull(), F.col("n"))), F.lit(0))
+        keys = key_presence(read_table(spark, base_dir, table), col, geo,
+                            "geolocation_zip_code_prefix")
+        return keys.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(~F.col("has_parent"), F.col("n"))), F.lit(0))
             .cast("bigint").alias("orphan_rows"),
-            F.count_if(F.col("covered").isNull()).cast("bigint").alias("orphan_prefixes"),
+            F.count_if(~F.col("has_parent") & F.col("k").isNotNull()).cast("bigint")
+            .alias("orphan_prefixes"),
         ).select(F.lit(name).alias("side"), "rows", "orphan_rows", "orphan_prefixes")
 
     return side("customers", "customers", "customer_zip_code_prefix").unionByName(

@@ -52,14 +52,15 @@ def orders_with_items_checked_join(spark: SparkSession, base_dir: str) -> DataFr
     """Every order with its item rollup (nulls when it has no items).
 
     Fails unless order ids are unique in the orders table (checked over the whole
-    table) and in the rollup; both checks run as one job.  The rollup is
-    hash-partitioned by order id, so the join shuffles only the orders.
+    table) and in the rollup; both checks run as one job.  Order ids are never null
+    in the orders table, so the join is a plain equi-join: the rollup is already
+    hash-partitioned by order id and only the orders are shuffled.
     """
     orders = read_table(spark, base_dir, ORDERS).select("order_id", "order_status")
     rollup = item_rollup_sellers(read_table(spark, base_dir, ORDER_ITEMS)).select(
         "order_id", "item_count", "seller_count", "total_price", "total_freight")
     return checked_left_join(orders, rollup, "order_id", "one_to_one", "shop_orders",
-                             "item rollup")
+                             "item rollup", null_safe=False)
 
 
 ORDERS_WITH_ITEMS_CHECKED_JOIN_SQL = f"""WITH {L._ROLLUP_SQL}

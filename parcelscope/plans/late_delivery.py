@@ -390,7 +390,7 @@ def late_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     products = read_table(spark, base_dir, PRODUCTS).select("product_id", "product_category_name")
     names = read_table(spark, base_dir, CATEGORY_TRANSLATION).select(
         "product_category_name", "product_category_name_english")
-    cats = (items.join(products, items["product_id"].eqNullSafe(products["product_id"]), "left")
+    cats = (items.join(products, "product_id", "left")
             .join(names, "product_category_name", "left")
             .select("order_id", F.coalesce("product_category_name_english",
                                            F.lit(UNKNOWN_CATEGORY)).alias("category"))
@@ -402,7 +402,7 @@ def late_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 LATE_RATE_BY_CATEGORY_SQL = f"""WITH {COHORT},
 cats AS (SELECT DISTINCT i.order_id,
            coalesce(t.product_category_name_english, 'unknown') AS category
-         FROM order_items i LEFT JOIN products p ON i.product_id IS NOT DISTINCT FROM p.product_id
+         FROM order_items i LEFT JOIN products p ON i.product_id = p.product_id
          LEFT JOIN category_translation t ON p.product_category_name = t.product_category_name)
 SELECT category, {_RATE_SQL} FROM cats JOIN cohort USING (order_id)
 GROUP BY category ORDER BY category"""
@@ -438,7 +438,7 @@ def late_rate_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
         "order_id", "is_late", "customer_state")
     items = read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "seller_id")
     sellers = read_table(spark, base_dir, SELLERS).select("seller_id", "seller_state")
-    routes = (items.join(sellers, items["seller_id"].eqNullSafe(sellers["seller_id"]), "inner")
+    routes = (items.join(sellers, "seller_id", "inner")
               .where(F.col("seller_state").isNotNull())
               .select("order_id", "seller_state").distinct())
     labelled = routes.join(cohort, "order_id", "inner")
@@ -448,7 +448,7 @@ def late_rate_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 LATE_RATE_BY_ROUTE_SQL = f"""WITH {COHORT},
 r AS (SELECT DISTINCT i.order_id, s.seller_state FROM order_items i
-      JOIN sellers s ON i.seller_id IS NOT DISTINCT FROM s.seller_id
+      JOIN sellers s ON i.seller_id = s.seller_id
       WHERE s.seller_state IS NOT NULL),
 c AS (SELECT order_id, is_late, customer_state FROM cohort JOIN customers USING (customer_id)
       WHERE customer_state IS NOT NULL)
