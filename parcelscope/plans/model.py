@@ -9,7 +9,6 @@ data.
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,7 +26,8 @@ from parcelscope.operators.rollups import item_rollup_sellers
 from parcelscope.settings import job_dir
 from parcelscope.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, read_table
 
-HOLDOUT_FROM = dt.datetime(2018, 5, 1)
+# First purchase time of the hold-out period (zone-less, like the order times).
+HOLDOUT_FROM = "2018-05-01 00:00:00"
 
 # Each model feature and the order facts it is computed from; every source must be
 # known at payment approval (see ``orders.APPROVAL_TIME_FEATURES``).
@@ -121,7 +121,7 @@ def late_delivery_model_training(spark: SparkSession, base_dir: str,
     saved = spark.read.parquet(f"{model_dir}/heldout_scores")
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(saved)
-    report = {"heldout_auc": auc, "holdout_from": HOLDOUT_FROM.isoformat()}
+    report = {"heldout_auc": auc, "holdout_from": HOLDOUT_FROM}
     spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1).write.mode(
         "overwrite").text(f"{model_dir}/report")
     return saved.select("order_id", "is_late", "late_probability")
