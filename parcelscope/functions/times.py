@@ -27,9 +27,24 @@ def parse_time(c: str | Column) -> Column:
     return F.when(c.rlike(TIME_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def _zone_free_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zone-less timestamp, read from its fields.
+
+    ``timestamp_diff`` on zone-less values still consults the session zone when a
+    wall-clock time does not exist there (a daylight-saving gap, e.g. midnight of a
+    spring-forward day), so the difference is built from the calendar day and the
+    time of day, which no zone affects.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
+    return days.cast("decimal(20,6)") * SECONDS_PER_DAY + seconds
+
+
 def day_fraction_between(start: str | Column, end: str | Column) -> Column:
-    """``(end - start)`` in fractional days; negative when ``end`` is earlier."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(float(MICROS_PER_DAY))
+    """``(end - start)`` in fractional days (every day 86,400 s); negative when ``end``
+    is earlier."""
+    diff = _zone_free_seconds(_col(end)) - _zone_free_seconds(_col(start))
+    return diff.cast("double") / F.lit(float(SECONDS_PER_DAY))
 
 
 def purchase_month(ts: str | Column) -> Column:

@@ -87,12 +87,16 @@ def test_orphans_and_repeats_treat_null_as_a_key(spark):
 def test_day_fraction_ignores_session_zone_changes(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
-        df = spark.createDataFrame([("2017-10-14 12:00:00", "2017-10-15 12:00:00", "2018-01-01 10:00:00")],
-                                   "a string, b string, m string")
+        # The second pair ends at midnight of a spring-forward day: that wall-clock time
+        # does not exist in the session zone, yet the window is exactly 14 days.
+        df = spark.createDataFrame(
+            [("2017-10-14 12:00:00", "2017-10-15 12:00:00", "2018-01-01 10:00:00"),
+             ("2017-10-01 00:00:00", "2017-10-15 00:00:00", "2018-01-01 10:00:00")],
+            "a string, b string, m string")
         from parcelscope.functions.times import day_fraction_between, parse_time
-        row = df.select(day_fraction_between(parse_time("a"), parse_time("b")).alias("d"),
-                        F.weekday(parse_time("m")).alias("w")).first()
-        assert row["d"] == 1.0 and row["w"] == 0
+        rows = df.select(day_fraction_between(parse_time("a"), parse_time("b")).alias("d"),
+                         F.weekday(parse_time("m")).alias("w")).collect()
+        assert [r["d"] for r in rows] == [1.0, 14.0] and rows[0]["w"] == 0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
