@@ -39,6 +39,7 @@ JOBS = {
         "delivery_delay_by_state": late_delivery.delivery_delay_by_state,
         "seller_handover_compliance": late_delivery.seller_handover_compliance,
         "late_rate_by_handover_delay": late_delivery.late_rate_by_handover_delay,
+        "retention_after_first_delivery": late_delivery.retention_after_first_delivery,
         "customer_state_mismatch": audit.customer_state_mismatch,
         "approx_promised_days_quantiles": late_delivery.approx_promised_days_quantiles,
         "approx_medians_by_label": late_delivery.approx_medians_by_label,

@@ -676,3 +676,45 @@ b AS (SELECT is_late, CAST(CASE WHEN h <= 24 THEN 1 WHEN h <= 48 THEN 2 WHEN h <
         WHEN h <= 120 THEN 4 ELSE 5 END AS INTEGER) AS bucket FROM h WHERE h IS NOT NULL)
 SELECT bucket, ['<=24h', '24-48h', '48-72h', '72-120h', '>120h'][bucket] AS bucket_label,
   {_RATE_SQL} FROM b GROUP BY bucket ORDER BY bucket"""
+
+
+def retention_after_first_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do people come back after a late first delivery?
+
+    For every person (``customer_unique_id``) with a delivered-cohort order, the first
+    such order by purchase time (ties by order id) decides the group, late or on time;
+    ``returned`` counts people who placed any order, of any status, purchased strictly
+    later.  The first order is found with a partial aggregate per person (no window),
+    so a person with very many orders costs one row per task before the shuffle.
+    """
+    customers = read_table(spark, base_dir, CUSTOMERS).select("customer_id", "customer_unique_id")
+    cohort = O.label_cohort(_orders(spark, base_dir)).join(customers, "customer_id", "inner")
+    first = cohort.groupBy("customer_unique_id").agg(
+        F.min(F.struct(F.col(O.PURCHASED).alias("t"), F.col("order_id").alias("o"),
+                       F.col("is_late").alias("late"))).alias("f"))
+    orders = (O.typed_orders(_orders(spark, base_dir)).select("customer_id", O.PURCHASED)
+              .join(customers, "customer_id", "inner"))
+    later = (orders.join(first, "customer_unique_id", "inner")
+             .where(F.col(O.PURCHASED) > F.col("f.t"))
+             .select("customer_unique_id").distinct().withColumn("returned", F.lit(1)))
+    people = first.join(later, "customer_unique_id", "left").select(
+        outcome_label(F.col("f.late")).alias("first_outcome"),
+        F.coalesce(F.col("returned"), F.lit(0)).alias("returned"))
+    return (rate_table(people, "first_outcome", label="returned", size="people",
+                       hits="returned", pct="return_pct").orderBy("first_outcome"))
+
+
+RETENTION_AFTER_FIRST_DELIVERY_SQL = f"""WITH {COHORT},
+c AS (SELECT customer_id, customer_unique_id FROM customers),
+f AS (SELECT customer_unique_id, arg_min(is_late, (order_purchase_timestamp, order_id)) AS late,
+        min(order_purchase_timestamp) AS t
+      FROM cohort JOIN c USING (customer_id) GROUP BY 1),
+o AS (SELECT customer_unique_id, order_purchase_timestamp FROM typed JOIN c USING (customer_id)),
+r AS (SELECT DISTINCT f.customer_unique_id FROM f JOIN o USING (customer_unique_id)
+      WHERE o.order_purchase_timestamp > f.t),
+p AS (SELECT CASE f.late WHEN 0 THEN 'on_time' WHEN 1 THEN 'late' END AS first_outcome,
+        CASE WHEN r.customer_unique_id IS NULL THEN 0 ELSE 1 END AS returned
+      FROM f LEFT JOIN r USING (customer_unique_id))
+SELECT first_outcome, count(*) AS people, CAST(sum(returned) AS BIGINT) AS returned,
+  {pct('sum(returned)', 'count(*)')} AS return_pct
+FROM p GROUP BY 1 ORDER BY 1"""
