@@ -128,9 +128,19 @@ def build_analysis_base(spark: SparkSession, base_dir: str, check: bool = True)
     return base
 
 
-def late_delivery_analysis_base(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per delivered order with label, rollup, location and time features."""
-    return build_analysis_base(spark, base_dir)
+def late_delivery_analysis_base(spark: SparkSession, base_dir: str,
+                                report_dir: str | None = None) -> DataFrame:
+    """One row per delivered order with label, rollup, location and time features.
+
+    The base is built once (guards, checkpoint, grain check) and reused: the
+    late-rate tables are derived from it and written as CSV under ``report_dir``
+    (default: a fresh folder under the shared checkpoint folder).
+    """
+    base = build_analysis_base(spark, base_dir)
+    report_dir = (report_dir or job_dir(spark, "late_delivery_report")).rstrip("/")
+    make_dirs(report_dir)
+    write_late_delivery_report_from(base, report_dir)
+    return base
 
 
 LATE_DELIVERY_ANALYSIS_BASE_SQL = f"""WITH {COHORT}, {L._ROLLUP_SQL}
@@ -167,7 +177,11 @@ def write_late_delivery_report(spark: SparkSession, base_dir: str, out_dir: str)
 
     Returns the folder written for each table.
     """
-    base = build_analysis_base(spark, base_dir)
+    return write_late_delivery_report_from(build_analysis_base(spark, base_dir), out_dir)
+
+
+def write_late_delivery_report_from(base: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write every late-rate table derived from an analysis base; return their folders."""
     tables = {
         "label_counts": L.label_counts_from_base(base),
         "class_balance": L.class_balance_from_base(base),

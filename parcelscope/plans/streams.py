@@ -36,8 +36,8 @@ def stream_order_quarantine(spark: SparkSession, base_dir: str, work_dir: str |
                             ) -> DataFrame:
     """Validate streamed orders; return the quarantine (order id, status, reasons)."""
     work, ckpt = _dirs(spark, "order_quarantine", work_dir)
-    _run(J.start_order_quarantine(table_stream(spark, base_dir, ORDERS), work, ckpt))
-    q = J.quarantined_orders(spark, work)
+    _run(J.start_order_quarantine(table_stream(spark, base_dir, ORDERS), f"{work}/orders", ckpt))
+    q = J.quarantined_orders(spark, f"{work}/orders")
     if q is None:
         return spark.createDataFrame([], "order_id string, order_status string, reasons string")
     return q.select("order_id", "order_status", "reasons")

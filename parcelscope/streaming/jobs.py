@@ -55,14 +55,15 @@ def quarantine_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     ``repeated`` marks a row whose order id appeared earlier in the stream: in an
     earlier batch (any row already written, clean or quarantined) or earlier in this
     batch (file time, path and row index order).  Per-id minima are partial
-    aggregates, so a hot id is cheap.  Both outcomes are written in one job as
-    partitions ``outcome=clean`` and ``outcome=quarantine`` of this batch.
+    aggregates, so a hot id is cheap.  Both outcomes are written in one job: the
+    clean table is ``out_dir/outcome=clean`` and the quarantine table
+    ``out_dir/outcome=quarantine``, each partitioned by ``batch_id``.
     """
     spark = batch.sparkSession
     batch = order_rule_reasons(batch)
     firsts = (batch.where(F.col("order_id").isNotNull()).groupBy("order_id")
               .agg(F.min("_position").alias("_first")))
-    written = read_or_none(spark, f"{out_dir}/orders")
+    written = read_or_none(spark, out_dir)
     if written is not None:
         earlier = (written.where(F.col("batch_id") < F.lit(batch_id))
                    .where(F.col("order_id").isNotNull()).select("order_id"))
@@ -75,21 +76,20 @@ def quarantine_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     out = flagged.select(*O.ORDER_COLUMNS, reasons.alias("reasons")).withColumn(
         "outcome", F.when(F.col("reasons") == "", F.lit("clean")).otherwise(F.lit("quarantine")))
     (out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "outcome")
-     .parquet(f"{out_dir}/orders"))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "batch_id")
+     .parquet(out_dir))
 
 
 def clean_orders(spark, out_dir: str) -> DataFrame | None:
-    """Rows that passed every rule, as they arrived."""
-    rows = read_or_none(spark, f"{out_dir}/orders")
-    return None if rows is None else rows.where(F.col("outcome") == "clean").select(*O.ORDER_COLUMNS)
+    """The clean table: rows that passed every rule, as they arrived."""
+    rows = read_or_none(spark, f"{out_dir}/outcome=clean")
+    return None if rows is None else rows.select(*O.ORDER_COLUMNS)
 
 
 def quarantined_orders(spark, out_dir: str) -> DataFrame | None:
-    """Rows that broke a rule, with ``reasons``."""
-    rows = read_or_none(spark, f"{out_dir}/orders")
-    return None if rows is None else rows.where(F.col("outcome") == "quarantine").select(
-        *O.ORDER_COLUMNS, "reasons")
+    """The quarantine table: rows that broke a rule, with ``reasons``."""
+    rows = read_or_none(spark, f"{out_dir}/outcome=quarantine")
+    return None if rows is None else rows.select(*O.ORDER_COLUMNS, "reasons")
 
 
 def start_order_quarantine(orders_stream: DataFrame, out_dir: str, checkpoint: str,
