@@ -36,11 +36,12 @@ SKETCH_MARGIN = 1.25
 
 
 def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), partitions: int | None = None,
-                    max_buffered_values: int = 0) -> DataFrame:
+                    max_buffered_values: int = 0, keep_empty_groups: bool = False) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
-    Returns one row per (group, p) with columns ``*group_cols, p, quantile``; a group
-    with no non-null value yields no rows.  Nulls are skipped.
+    Returns one row per (group, p) with columns ``*group_cols, p, quantile``.  Nulls
+    are skipped; a group with no non-null value yields no rows, or with
+    ``keep_empty_groups`` one row per p with a null quantile.
     """
     group_cols = list(group_cols)
     if max_buffered_values > MAX_BUFFERED_VALUES:
@@ -50,28 +51,44 @@ def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), partitions:
                   .agg(F.approx_count_distinct(F.col(value), 0.02).alias("d"))
                   .agg(F.max("d")).first()[0])
         if widest is None or widest * SKETCH_MARGIN <= max_buffered_values:
-            return _buffered_quantiles(df, value, probs, group_cols)
-    return _ranked_quantiles(df, value, probs, group_cols, partitions)
+            return _buffered_quantiles(df, value, probs, group_cols, keep_empty_groups)
+    return _ranked_quantiles(df, value, probs, group_cols, partitions, keep_empty_groups)
 
 
-def _buffered_quantiles(df: DataFrame, value: str, probs, group_cols) -> DataFrame:
+def _with_empty_groups(result: DataFrame, counts: DataFrame, probs, group_cols) -> DataFrame:
+    """Add null-quantile rows for groups whose value counts hold only nulls."""
+    empty = (counts.groupBy(*group_cols).agg(F.count("v").alias("__values"))
+             .where(F.col("__values") == 0)
+             .select(*group_cols, F.inline(F.array(*[F.struct(F.lit(float(p)).alias("p"))
+                                                     for p in probs])))
+             .withColumn("quantile", F.lit(None).cast("double")))
+    return result.unionByName(empty)
+
+
+def _buffered_quantiles(df: DataFrame, value: str, probs, group_cols, keep_empty_groups=False,
+                        ) -> DataFrame:
     """``percentile`` per group; only for groups with a checked number of distinct values."""
     qs = F.percentile(F.col(value).cast("double"), [float(p) for p in probs])
-    agg = df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(qs.alias("qs"))
+    source = df if keep_empty_groups else df.where(F.col(value).isNotNull())
+    agg = source.groupBy(*group_cols).agg(qs.alias("qs"))
+    if keep_empty_groups:
+        agg = agg.withColumn("qs", F.coalesce("qs", F.array_repeat(F.lit(None).cast("double"),
+                                                                   len(probs))))
     zipped = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
                           F.col("qs").alias("quantile"))
     return agg.select(*group_cols, F.inline(zipped))
 
 
-def _ranked_quantiles(df: DataFrame, value: str, probs, group_cols, partitions) -> DataFrame:
+def _ranked_quantiles(df: DataFrame, value: str, probs, group_cols, partitions,
+                      keep_empty_groups=False) -> DataFrame:
     """The rank search over range-partitioned value counts (no group in one task)."""
     spark = df.sparkSession
     n_parts = partitions or shuffle_partitions(spark)
     v = F.col(value)
 
-    counts = (df.where(v.isNotNull())
-              .groupBy(*group_cols, v.cast("double").alias("v"))
-              .agg(F.count(F.lit(1)).alias("c")))
+    all_counts = (df.groupBy(*group_cols, v.cast("double").alias("v"))
+                  .agg(F.count(F.lit(1)).alias("c")))
+    counts = all_counts.where(F.col("v").isNotNull())
     ranged = (counts.repartitionByRange(n_parts, *group_cols, "v")
               .withColumn("pid", F.spark_partition_id()))
     within = Window.partitionBy("pid", *group_cols).orderBy("v").rowsBetween(
@@ -110,9 +127,12 @@ def _ranked_quantiles(df: DataFrame, value: str, probs, group_cols, partitions)
         F.max(F.when(hit_lo, F.col("v"))).alias("x_lo"),
         F.max(F.when(hit_hi, F.col("v"))).alias("x_hi"),
         F.max("frac").alias("frac"))
-    return result.select(
+    result = result.select(
         *group_cols, "p",
         (F.col("x_lo") + F.col("frac") * (F.col("x_hi") - F.col("x_lo"))).alias("quantile"))
+    if keep_empty_groups:
+        result = _with_empty_groups(result, all_counts, probs, group_cols)
+    return result
 
 
 def approx_quantiles(df: DataFrame, value: str, probs, group_cols=(), accuracy: int = 10_000,

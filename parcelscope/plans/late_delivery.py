@@ -226,12 +226,10 @@ _MEASURES = ("item_count", "seller_count", "total_price", "total_freight")
 
 def medians_by_label_from_base(base: DataFrame) -> DataFrame:
     long = stack_metrics(base, {m: F.col(m) for m in _MEASURES}, keys=["is_late"])
-    med = exact_quantiles(long, "value", (0.5,), group_cols=["is_late", "metric"])
-    present = base.select("is_late").distinct().select(
-        "is_late", F.lit(None).cast("string").alias("metric"),
-        F.lit(None).cast("double").alias("quantile"))
-    rows = med.select("is_late", "metric", "quantile").unionByName(present)
-    out = rows.groupBy("is_late").agg(*[
+    # Labels whose orders all lack items keep their row, with null medians.
+    med = exact_quantiles(long, "value", (0.5,), group_cols=["is_late", "metric"],
+                          keep_empty_groups=True)
+    out = med.groupBy("is_late").agg(*[
         round_half_even(F.max(F.when(F.col("metric") == m, F.col("quantile"))))
         .alias(f"median_{m}") for m in _MEASURES])
     return out.orderBy("is_late")

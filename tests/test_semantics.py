@@ -192,3 +192,11 @@ def test_equal_rates_are_ordered_by_state(spark):
     base = spark.createDataFrame(rows, "customer_state string, is_late int")
     got = [r["customer_state"] for r in late_rate_by_state_from_base(base, min_orders=1).collect()]
     assert got == ["SP", "AL", "BA"]
+
+
+def test_exact_quantiles_can_keep_groups_without_values(spark):
+    df = spark.createDataFrame([(1, 2.0), (1, 4.0), (2, None)], "g int, v double")
+    for buffered in (0, 100):
+        got = sorted((r["g"], r["quantile"]) for r in exact_quantiles(
+            df, "v", (0.5,), ["g"], max_buffered_values=buffered, keep_empty_groups=True).collect())
+        assert got == [(1, 3.0), (2, None)]
