@@ -4,14 +4,13 @@ all-orders modelling dataset, plus the typed layer written from the raw tables."
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelscope.operators import orders as O
 from parcelscope.operators.guards import (
     assert_grain, assert_unique_keys, checked_left_join, grain_report)
 from parcelscope.operators.rollups import item_rollup, item_rollup_sellers, item_totals as _totals
 from parcelscope.plans import late_delivery as L
-from parcelscope.plans.sqlparts import COHORT, TYPED_ORDERS, ts
+from parcelscope.plans.sqlparts import COHORT, TYPED_ORDERS
 from parcelscope.settings import job_dir, make_dirs, shared_dir
 from parcelscope.plans.schemas import ORDER_DATASET_SCHEMA
 from parcelscope.sources.csv import read_written_csv, write_csv_table

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelscope.functions.numbers import round_half_even
-from parcelscope.operators import orders as O
 from parcelscope.settings import job_dir
 from parcelscope.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, read_table
 from parcelscope.streaming import jobs as J

@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelscope.functions.numbers import money_sum, round_half_even
+from parcelscope.functions.numbers import round_half_even
 from parcelscope.functions.times import parse_time
 from parcelscope.operators import orders as O
 from parcelscope.streaming import logtables as T
-from parcelscope.streaming.sources import read_or_none, write_batch
+from parcelscope.streaming.sources import read_or_none
 
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_status",
                           O.PURCHASED, O.ESTIMATED)
