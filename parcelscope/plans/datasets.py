@@ -179,6 +179,9 @@ def write_late_delivery_report(spark: SparkSession, base_dir: str, out_dir: str)
     return write_late_delivery_report_from(build_analysis_base(spark, base_dir), out_dir)
 
 
+REPORT_WRITERS = 4
+
+
 def write_late_delivery_report_from(base: DataFrame, out_dir: str) -> dict[str, str]:
     """Write every late-rate table derived from an analysis base; return their folders."""
     tables = {
@@ -194,11 +197,15 @@ def write_late_delivery_report_from(base: DataFrame, out_dir: str) -> dict[str,
         "late_rate_by_month": L.late_rate_by_month_from_base(base),
         "late_rate_by_state_and_month": L.late_rate_by_state_and_month_from_base(base),
     }
-    written = {}
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv_table(df, path, single_file=True)
-        written[name] = path
+    # The tables are small, independent jobs over the same materialised base: submit
+    # them together so the scheduler runs them side by side.
+    from concurrent.futures import ThreadPoolExecutor
+
+    written = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        for done in [pool.submit(write_csv_table, df, written[name], True)
+                     for name, df in tables.items()]:
+            done.result()
     return written
 
 
