@@ -3,7 +3,8 @@
 Each job reads its table as a file stream, keeps offsets and state under a
 checkpoint folder, and returns the final result table.  Passing the same
 ``work_dir`` again resumes the same query: already processed files are skipped and
-new files are added to the result.
+new files are added to the result.  ``max_files_per_trigger`` bounds the size of a
+micro-batch on a live feed (default: all present files in one batch).
 """
 
 from __future__ import annotations
@@ -31,10 +32,11 @@ def _dirs(spark, name, work_dir):
 
 
 def stream_order_quarantine(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                            ) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate streamed orders; return the quarantine (order id, status, reasons)."""
     work, ckpt = _dirs(spark, "order_quarantine", work_dir)
-    _run(J.start_order_quarantine(table_stream(spark, base_dir, ORDERS), f"{work}/orders", ckpt))
+    orders = table_stream(spark, base_dir, ORDERS, max_files_per_trigger)
+    _run(J.start_order_quarantine(orders, f"{work}/orders", ckpt))
     q = J.quarantined_orders(spark, f"{work}/orders")
     if q is None:
         return spark.createDataFrame([], "order_id string, order_status string, reasons string")
@@ -42,10 +44,10 @@ def stream_order_quarantine(spark: SparkSession, base_dir: str, work_dir: str |
 
 
 def stream_late_rate_by_month(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                              ) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running late rate per purchase month over the order stream."""
     work, ckpt = _dirs(spark, "late_rate_by_month", work_dir)
-    agg = J.late_rate_by_month_counts(table_stream(spark, base_dir, ORDERS))
+    agg = J.late_rate_by_month_counts(table_stream(spark, base_dir, ORDERS, max_files_per_trigger))
     _run(J.start_complete_aggregate(agg, f"{work}/result", ckpt))
     res = spark.read.parquet(f"{work}/result")
     return J.with_late_pct(res).select("purchase_month", "orders", "late", "late_pct").orderBy(
@@ -53,10 +55,10 @@ def stream_late_rate_by_month(spark: SparkSession, base_dir: str, work_dir: str
 
 
 def stream_daily_deliveries(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                            ) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliveries and late deliveries per delivery day over the order stream."""
     work, ckpt = _dirs(spark, "daily_deliveries", work_dir)
-    agg = J.daily_delivery_counts(table_stream(spark, base_dir, ORDERS))
+    agg = J.daily_delivery_counts(table_stream(spark, base_dir, ORDERS, max_files_per_trigger))
     _run(J.start_complete_aggregate(agg, f"{work}/result", ckpt))
     res = spark.read.parquet(f"{work}/result")
     return res.select("delivery_day", "delivered", F.col("late").cast("bigint").alias("late")
@@ -64,10 +66,11 @@ def stream_daily_deliveries(spark: SparkSession, base_dir: str, work_dir: str |
 
 
 def stream_review_scores_by_day(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                                ) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Mean review score per creation day over the review stream, re-sent rows dropped."""
     work, ckpt = _dirs(spark, "review_scores_by_day", work_dir)
-    agg = J.review_scores_by_day_counts(table_stream(spark, base_dir, ORDER_REVIEWS))
+    reviews = table_stream(spark, base_dir, ORDER_REVIEWS, max_files_per_trigger)
+    agg = J.review_scores_by_day_counts(reviews)
     _run(J.start_complete_aggregate(agg, f"{work}/result", ckpt))
     res = spark.read.parquet(f"{work}/result")
     return res.select("creation_day", "reviews",
@@ -76,11 +79,13 @@ def stream_review_scores_by_day(spark: SparkSession, base_dir: str, work_dir: st
 
 
 def stream_late_rate_by_state(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                              min_orders: int = MIN_STATE_ORDERS) -> DataFrame:
+                              min_orders: int = MIN_STATE_ORDERS,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running late rate per customer state: order stream joined to the customers table."""
     work, ckpt = _dirs(spark, "late_rate_by_state", work_dir)
     customers = read_table(spark, base_dir, CUSTOMERS)
-    agg = J.late_rate_by_state_counts(table_stream(spark, base_dir, ORDERS), customers)
+    orders = table_stream(spark, base_dir, ORDERS, max_files_per_trigger)
+    agg = J.late_rate_by_state_counts(orders, customers)
     _run(J.start_complete_aggregate(agg, f"{work}/result", ckpt))
     res = J.with_late_pct(spark.read.parquet(f"{work}/result"))
     return (res.where(F.col("orders") >= min_orders)
@@ -89,10 +94,10 @@ def stream_late_rate_by_state(spark: SparkSession, base_dir: str, work_dir: str
 
 
 def stream_item_rollup_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                              ) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-order item rollup maintained by merging each streamed batch by order id."""
     work, ckpt = _dirs(spark, "item_rollup_upsert", work_dir)
-    _run(J.start_item_rollup_upsert(table_stream(spark, base_dir, ORDER_ITEMS),
+    _run(J.start_item_rollup_upsert(table_stream(spark, base_dir, ORDER_ITEMS, max_files_per_trigger),
                                     f"{work}/target", ckpt))
     res = J.current_rollup(spark, f"{work}/target")
     return res.select("order_id", "item_count", "seller_count", "total_price", "total_freight")
