@@ -90,3 +90,47 @@ def test_running_month_rates_count_every_file_once(spark, sf0001):
     from parcelscope.plans import late_delivery as L
     want = {r["purchase_month"]: (r["orders"], r["late"]) for r in L.late_rate_by_month(spark, sf0001).collect()}
     assert got == want
+
+
+def test_review_days_drop_resent_rows_across_files(spark, sf0001):
+    from tests.conftest import duck_for
+    from parcelscope.plans import late_delivery as L
+
+    work = tempfile.mkdtemp()
+    src = os.path.join(work, "reviews")
+    reviews = read_table(spark, sf0001, "order_reviews")
+    rows = reviews.collect()
+    # Re-send the first ten rows in a later file, and again in the last one.
+    resent = rows + rows[:10]
+    spark.createDataFrame(resent[:120], reviews.schema).coalesce(1).write.mode("append").parquet(src)
+    spark.createDataFrame(resent[120:], reviews.schema).coalesce(1).write.mode("append").parquet(src)
+    result, ckpt = os.path.join(work, "result"), os.path.join(work, "ckpt")
+    agg = J.review_scores_by_day_counts(folder_stream(spark, src, reviews.schema, 1))
+    S._run(J.start_complete_aggregate(agg, result, ckpt))
+    spark.createDataFrame(rows[:10], reviews.schema).coalesce(1).write.mode("append").parquet(src)
+    agg = J.review_scores_by_day_counts(folder_stream(spark, src, reviews.schema, 1))
+    S._run(J.start_complete_aggregate(agg, result, ckpt))
+    got = sorted((r["creation_day"], r["reviews"], r["score_sum"] / r["reviews"], r["low_reviews"])
+                 for r in spark.read.parquet(result).collect())
+    want = sorted(tuple(r) for r in duck_for(sf0001).execute(L.STREAM_REVIEW_SCORES_BY_DAY_SQL).fetchall())
+    assert [(g[0], g[1], g[3]) for g in got] == [(w[0], w[1], w[3]) for w in want]
+    assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want))
+
+
+def test_state_rates_over_several_files_and_a_restart(spark, sf0001):
+    from tests.conftest import duck_for
+    from parcelscope.plans import late_delivery as L
+
+    work = tempfile.mkdtemp()
+    src = os.path.join(work, "orders")
+    orders = read_table(spark, sf0001, "shop_orders")
+    customers = read_table(spark, sf0001, "customers")
+    _split_to_files(orders, src, 3)
+    result, ckpt = os.path.join(work, "result"), os.path.join(work, "ckpt")
+    for _ in range(2):
+        agg = J.late_rate_by_state_counts(folder_stream(spark, src, orders.schema, 1), customers)
+        S._run(J.start_complete_aggregate(agg, result, ckpt))
+    got = {r["customer_state"]: (r["orders"], r["late"]) for r in spark.read.parquet(result).collect()}
+    sql = L.STREAM_LATE_RATE_BY_STATE_SQL.replace("WHERE orders >= 100", "WHERE orders >= 1")
+    want = {r[0]: (r[1], r[2]) for r in duck_for(sf0001).execute(sql).fetchall()}
+    assert got == want
