@@ -75,6 +75,7 @@ JOBS = {
         "stream_review_scores_by_day": streams.stream_review_scores_by_day,
         "stream_late_rate_by_state": streams.stream_late_rate_by_state,
         "stream_item_rollup_upsert": streams.stream_item_rollup_upsert,
+        "stream_order_dataset_upsert": streams.stream_order_dataset_upsert,
         "late_delivery_model_training": modelling.late_delivery_model_training,
         "late_risk_scoring": modelling.late_risk_scoring,
 }

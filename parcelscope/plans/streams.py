@@ -101,3 +101,15 @@ def stream_item_rollup_upsert(spark: SparkSession, base_dir: str, work_dir: str
                                     f"{work}/target", ckpt))
     res = J.current_rollup(spark, f"{work}/target")
     return res.select("order_id", "item_count", "seller_count", "total_price", "total_freight")
+
+
+def stream_order_dataset_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The all-orders dataset kept current from streams of orders, items and customers."""
+    from parcelscope.plans.upsert import current_dataset
+
+    work, ckpt = _dirs(spark, "order_dataset_stream", work_dir)
+    streams = [table_stream(spark, base_dir, name, max_files_per_trigger)
+               for name in (ORDERS, ORDER_ITEMS, CUSTOMERS)]
+    _run(J.start_order_dataset_upsert(*streams, f"{work}/state", ckpt))
+    return current_dataset(spark, f"{work}/state")

@@ -125,3 +125,21 @@ def current_dataset(spark: SparkSession, state_dir: str) -> DataFrame:
             [], "order_id string, order_status string, target tinyint, item_count bigint, "
                 "total_price double, total_freight_value double, customer_state string")
     return _latest(spark, d_dir, upto, "order_id", DATASET_COLUMNS).select(*DATASET_COLUMNS)
+
+
+# Expected result after every batch: a rebuild over all rows of the three tables.
+ORDER_DATASET_REBUILD_SQL = """WITH roll AS (SELECT order_id, count(*) AS item_count,
+    sum(CAST(price AS DECIMAL(18,2)))::DOUBLE AS total_price,
+    sum(CAST(freight_value AS DECIMAL(18,2)))::DOUBLE AS total_freight_value
+  FROM order_items GROUP BY order_id),
+t AS (SELECT order_id, customer_id, order_status,
+  CASE WHEN regexp_full_match(order_delivered_customer_date,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END AS d,
+  CASE WHEN regexp_full_match(order_estimated_delivery_date,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    THEN try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') END AS e
+  FROM shop_orders)
+SELECT t.order_id, t.order_status, CAST(coalesce(d > e, false) AS TINYINT) AS target,
+  r.item_count, r.total_price, r.total_freight_value, c.customer_state
+FROM t LEFT JOIN roll r USING (order_id) LEFT JOIN customers c USING (customer_id)"""

@@ -247,3 +247,54 @@ def start_item_rollup_upsert(items_stream: DataFrame, target_dir: str, checkpoin
 
 def current_rollup(spark, target_dir: str) -> DataFrame | None:
     return rollup_upto(spark, target_dir)
+
+
+# ---------------------------------------------------------------- all-orders dataset upsert
+
+def _as_events(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """One stream of the three inputs: ``kind`` plus each source's row as a struct."""
+    order_row = F.struct(*[F.col(c) for c in O.ORDER_COLUMNS])
+    item_row = F.struct("order_id", "order_item_id", "product_id", "seller_id",
+                        "shipping_limit_date", "price", "freight_value")
+    cust_row = F.struct("customer_id", "customer_unique_id", "customer_zip_code_prefix",
+                        "customer_city", "customer_state")
+    null = F.lit(None)
+    o_type = orders.select(order_row).schema[0].dataType
+    i_type = items.select(item_row).schema[0].dataType
+    c_type = customers.select(cust_row).schema[0].dataType
+    o = orders.select(F.lit("order").alias("kind"), order_row.alias("o"),
+                      null.cast(i_type).alias("i"), null.cast(c_type).alias("c"))
+    i = items.select(F.lit("item").alias("kind"), null.cast(o_type).alias("o"),
+                     item_row.alias("i"), null.cast(c_type).alias("c"))
+    c = customers.select(F.lit("customer").alias("kind"), null.cast(o_type).alias("o"),
+                         null.cast(i_type).alias("i"), cust_row.alias("c"))
+    return o.unionByName(i).unionByName(c)
+
+
+def dataset_upsert_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Apply one micro-batch of order, item and customer rows to the dataset."""
+    from parcelscope.plans.upsert import apply_batch
+
+    spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        apply_batch(spark, state_dir, batch_id,
+                    batch.where(F.col("kind") == "order").select("o.*"),
+                    batch.where(F.col("kind") == "item").select("i.*"),
+                    batch.where(F.col("kind") == "customer").select("c.*"))
+    finally:
+        batch.unpersist()
+
+
+def start_order_dataset_upsert(orders: DataFrame, items: DataFrame, customers: DataFrame,
+                               state_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Keep the all-orders dataset current from three file streams.
+
+    Each micro-batch (new files of any of the three tables) is applied by the
+    ledgered batch upsert: the batch id is the stream's, so a micro-batch replayed
+    after a failure is recognised and skipped.
+    """
+    events = _as_events(orders, items, customers)
+    writer = events.writeStream.foreachBatch(
+        lambda df, batch_id: dataset_upsert_batch(df, batch_id, state_dir))
+    return _start(writer, checkpoint, trigger)

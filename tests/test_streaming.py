@@ -134,3 +134,24 @@ def test_state_rates_over_several_files_and_a_restart(spark, sf0001):
     sql = L.STREAM_LATE_RATE_BY_STATE_SQL.replace("WHERE orders >= 100", "WHERE orders >= 1")
     want = {r[0]: (r[1], r[2]) for r in duck_for(sf0001).execute(sql).fetchall()}
     assert got == want
+
+
+def test_dataset_upsert_from_three_streams_with_a_restart(spark, sf0001):
+    from tests.conftest import duck_for
+    from parcelscope.plans.upsert import ORDER_DATASET_REBUILD_SQL, current_dataset
+
+    work = tempfile.mkdtemp()
+    frames = {name: read_table(spark, sf0001, name)
+              for name in ("order_items", "shop_orders", "customers")}
+    folders = {name: os.path.join(work, name) for name in frames}
+    # Items are cut into more files than orders, so many arrive before their order.
+    for name, parts in (("order_items", 4), ("shop_orders", 2), ("customers", 3)):
+        _split_to_files(frames[name], folders[name], parts)
+    state, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
+    for _ in range(2):
+        streams = [folder_stream(spark, folders[n], frames[n].schema, 1)
+                   for n in ("shop_orders", "order_items", "customers")]
+        S._run(J.start_order_dataset_upsert(*streams, state, ckpt))
+    got = sorted(tuple(r) for r in current_dataset(spark, state).collect())
+    want = sorted(tuple(r) for r in duck_for(sf0001).execute(ORDER_DATASET_REBUILD_SQL).fetchall())
+    assert got == want
