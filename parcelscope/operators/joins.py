@@ -1,0 +1,22 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have and still be copied to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a large frame to a lookup table, broadcasting the lookup only when its
+    row count (checked with one small job) is within ``max_rows``.
+
+    Beyond the bound the join is left to the planner (sort-merge, with adaptive
+    skew handling), so a lookup that grows unexpectedly never floods executors.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(lookup), on, how)
+    return big.join(lookup, on, how)

@@ -17,6 +17,7 @@ from parcelscope.functions.numbers import money_sum, round_half_even
 from parcelscope.functions.times import day_fraction_between, month_start, parse_time
 from parcelscope.operators import orders as O
 from parcelscope.operators.frames import pivot_metrics, stack_metrics
+from parcelscope.operators.joins import join_lookup
 from parcelscope.operators.quantiles import approx_quantiles, exact_quantiles
 from parcelscope.operators.rates import at_least, rate_table
 from parcelscope.operators.rollups import item_rollup_sellers
@@ -380,16 +381,17 @@ def late_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
     An order counts once per category it has items in; a missing product, a null
     category or a missing translation gives ``unknown``.  The translation table does
-    not grow with the data; adaptive execution broadcasts it (and any side that is
-    small at run time) and splits skewed partitions of popular products.
+    not grow with the data: it is broadcast after a check of its size, so the item
+    side is not shuffled for it; skewed partitions of popular products are split
+    by adaptive execution.
     """
     cohort = O.label_cohort(_orders(spark, base_dir)).select("order_id", "is_late")
     items = read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "product_id")
     products = read_table(spark, base_dir, PRODUCTS).select("product_id", "product_category_name")
     names = read_table(spark, base_dir, CATEGORY_TRANSLATION).select(
         "product_category_name", "product_category_name_english")
-    cats = (items.join(products, "product_id", "left")
-            .join(names, "product_category_name", "left")
+    cats = (join_lookup(items.join(products, "product_id", "left"), names,
+                        "product_category_name", "left")
             .select("order_id", F.coalesce("product_category_name_english",
                                            F.lit(UNKNOWN_CATEGORY)).alias("category"))
             .distinct())

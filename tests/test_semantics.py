@@ -200,3 +200,16 @@ def test_exact_quantiles_can_keep_groups_without_values(spark):
         got = sorted((r["g"], r["quantile"]) for r in exact_quantiles(
             df, "v", (0.5,), ["g"], max_buffered_values=buffered, keep_empty_groups=True).collect())
         assert got == [(1, 3.0), (2, None)]
+
+
+def test_lookup_join_broadcasts_only_within_its_bound(spark):
+    from parcelscope.operators.joins import join_lookup
+
+    big = spark.createDataFrame([(i % 3, i) for i in range(30)], "k int, v int")
+    small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
+    for bound, broadcast in ((10, True), (1, False)):
+        out = join_lookup(big, small, "k", "left", max_rows=bound)
+        plan = out._jdf.queryExecution().logical().toString()
+        assert ("broadcast" in plan.lower()) == broadcast
+        assert sorted(tuple(r) for r in out.collect()) == sorted(
+            (i % 3, i, {0: "a", 1: "b"}.get(i % 3)) for i in range(30))
