@@ -436,7 +436,10 @@ def late_rate_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late rate per (seller state, customer state) route; an order counts once per route."""
     cohort = _with_state(spark, base_dir, O.label_cohort(_orders(spark, base_dir))).select(
         "order_id", "is_late", "customer_state")
-    items = read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "seller_id")
+    # Distinct (order, seller) pairs first: repeated items of one seller in an order
+    # are folded map-side before the join on the (possibly hot) seller key.
+    items = (read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "seller_id")
+             .distinct())
     sellers = read_table(spark, base_dir, SELLERS).select("seller_id", "seller_state")
     routes = (items.join(sellers, "seller_id", "inner")
               .where(F.col("seller_state").isNotNull())
