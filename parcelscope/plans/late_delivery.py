@@ -386,7 +386,10 @@ def late_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     by adaptive execution.
     """
     cohort = O.label_cohort(_orders(spark, base_dir)).select("order_id", "is_late")
-    items = read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "product_id")
+    # Distinct (order, product) pairs first, folded map-side before the join on the
+    # (possibly hot) product key; an order still counts once per category.
+    items = (read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "product_id")
+             .distinct())
     products = read_table(spark, base_dir, PRODUCTS).select("product_id", "product_category_name")
     names = read_table(spark, base_dir, CATEGORY_TRANSLATION).select(
         "product_category_name", "product_category_name_english")
