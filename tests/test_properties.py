@@ -63,3 +63,12 @@ def test_command_line_writes_a_job_result(spark, sf0001):
     back = spark.read.option("header", True).csv(out)
     assert back.columns == ["purchase_month", "orders", "late", "late_pct"]
     assert back.count() >= 1
+
+
+def test_command_line_lists_every_job(capsys):
+    from parcelscope.__main__ import main
+    from parcelscope.jobs import JOBS
+
+    assert main(["--list"]) == 0
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()]
+    assert listed == sorted(JOBS)
