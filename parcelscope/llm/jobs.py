@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm.bpe import encode_documents, read_vocabulary
+from parcelscope.llm.html_extract import extract_main_text
 from parcelscope.llm.language_id import fit_languages, identify_languages
 from parcelscope.llm.language_model import score_texts
 from parcelscope.llm.ngram_join import ngram_jaccard_groups
+from parcelscope.llm.quality import document_statistics, fit_quality, score_quality
 from parcelscope.llm.secret_scan import KINDS, scan_secrets
 from parcelscope.llm.texts import fold
 from parcelscope.sources.tables import read_table
@@ -60,3 +62,19 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     found = identify_languages(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
                         F.col("lang_rejected").alias("rejected"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    described = document_statistics(read_table(spark, base_dir, "documents"))
+    held_out = fold(F.col("doc_id"), 3) == 1
+    labels = (read_table(spark, base_dir, "labels").where("quality is not null and doc_id is not null")
+              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
+    model = fit_quality(described.where(~held_out).join(labels, "doc_id"))
+    return score_quality(described, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page, with its length in code points."""
+    return extract_main_text(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
