@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -158,8 +159,8 @@ _LOADED: dict[str, BytePairs] = {}
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> str:
-    """The text of a vocabulary file, from wherever Spark can read."""
-    return spark.read.text(path if ":" in path else f"file://{path}", wholetext=True).first()[0]
+    """The text of a vocabulary file, on the driver's disk or, with a scheme, anywhere that Spark reads."""
+    return spark.read.text(path, wholetext=True).first()[0] if "://" in path else Path(path).read_text(encoding="utf-8")
 
 
 def encode_documents(documents: DataFrame, vocabulary: str, digests: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.llm.bpe import encode_documents, read_vocabulary
+from parcelscope.llm.decontaminate import find_leaks
 from parcelscope.llm.html_extract import extract_main_text
 from parcelscope.llm.language_id import fit_languages, identify_languages
 from parcelscope.llm.language_model import score_texts
@@ -78,3 +79,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page, with its length in code points."""
     return extract_main_text(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that contain items of the benchmark, with the items."""
+    return find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

@@ -288,3 +288,13 @@ def ngram_jaccard_groups(documents: DataFrame, gram: int = 5, percent: int = 80)
              .agg(F.min("doc_id").alias("component_id")))
     return (named.join(first, "component", "left")
             .select("doc_id", "n_shingles", "node", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(documents: DataFrame, gram: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row left of each group of :func:`ngram_jaccard_groups`, that of
+    the smallest doc_id. Exact repeats of a row go too; rows without a doc_id stay."""
+    groups = ngram_jaccard_groups(documents, gram, percent)
+    dropped = (groups.where("doc_id is not null").groupBy("doc_id")
+               .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")).where("not first").select("doc_id"))
+    return (documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+            .withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text"))
