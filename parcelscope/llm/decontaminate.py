@@ -27,9 +27,9 @@ from parcelscope.llm.texts import pieces, raw_bytes, word_hashes
 WINDOW, STEP = 24, 12
 DIMENSIONS = 64
 BLOCK_ITEMS = 1000
-NEAR = 0.5  # least cosine of a candidate
-SHARE = 0.25  # least share of a window's weight in words of the benchmark
-COMMON = 0.5  # least share of a passage's weight in words that the window has too
+NEAR = 0.55  # least cosine of a candidate
+SHARE = 0.3  # least share of a window's weight in words of the benchmark
+COMMON = 0.55  # least share of a passage's weight in words that the window has too
 SURE, LIKELY = 0.8, 0.5  # least overlap without and with the answer
 
 
@@ -40,9 +40,9 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
     open_ = full
-    for word in text[np.isin(text, item)].tolist():
-        taken = open_ & places[word]
-        open_ = ((open_ + taken) | (open_ - taken)) & full
+    for word in text.tolist():
+        if taken := open_ & places.get(word, 0):
+            open_ = ((open_ + taken) | (open_ - taken)) & full
     return len(item) - open_.bit_count()
 
 
@@ -108,8 +108,10 @@ class Benchmark:
             item = self.items[i]
             around = words[max(at[text], start - len(item)):min(at[text + 1], start + WINDOW + len(item))]
             overlap = common_words(item, around) / len(item)
+            if overlap < LIKELY:
+                continue
             answer = common_words(self.answers[i], around) >= SURE * len(self.answers[i])
-            if overlap >= (LIKELY if answer else SURE):
+            if answer or overlap >= SURE:
                 best[text, i] = max(best.get((text, i), (0.0, False)), (overlap, answer))
         for (text, i), (overlap, answer) in best.items():
             yield text, i, overlap, answer
