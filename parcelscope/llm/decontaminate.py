@@ -60,7 +60,7 @@ def _starts(size: int) -> np.ndarray:
 class Benchmark:
     """One block of items: their words, the vocabulary with its weights and latent vectors."""
 
-    ids: list
+    ids: pa.Array
     items: list[np.ndarray]
     answers: list[np.ndarray]
     words: np.ndarray
@@ -172,12 +172,13 @@ def _latent_words(benchmark: DataFrame, words: np.ndarray, weight: np.ndarray) -
 
 
 def _prepare(documents: DataFrame, benchmark: DataFrame) -> Benchmark | None:
-    rows = [(r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").collect()]  # BLOCK_ITEMS or so
-    items = _hashes([x for _, x in rows])
+    table = benchmark.select("item_id", "text").toArrow()  # BLOCK_ITEMS or so
+    texts = table["text"].to_pylist()
+    items = _hashes(texts)
     use = [i for i, x in enumerate(items) if len(x)]
     if not use:
         return None
-    answers = _hashes([re.split(r"(?<=[.!?])\s+", rows[i][1].strip())[-1] for i in use])
+    answers = _hashes([re.split(r"(?<=[.!?])\s+", texts[i].strip())[-1] for i in use])
     items = [items[i] for i in use]
     words = np.unique(np.concatenate(items))
     counts, total = _word_counts(documents, words)
@@ -188,7 +189,7 @@ def _prepare(documents: DataFrame, benchmark: DataFrame) -> Benchmark | None:
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
     passage, word = np.nonzero(rows_)
     gains = rows_[passage, word] * weight[word]
-    return Benchmark([rows[i][0] for i in use], items, answers, words, weight, float(np.log(total + 2)),
+    return Benchmark(table["item_id"].combine_chunks().take(pa.array(use)), items, answers, words, weight, float(np.log(total + 2)),
                      latent * weight[:, None], passages, owner, passage * (len(words) + 1) + word,
                      gains / np.bincount(passage, gains)[passage])
 
@@ -228,7 +229,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 if hits := list(block.found(*_words(batch))):
                     text, item, overlap, answer = zip(*hits, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [batch["doc_id"].take(pa.array(text)), pa.array([block.ids[x] for x in item]), pa.array(overlap), pa.array(answer)],
+                        [batch["doc_id"].take(pa.array(text)), block.ids.take(pa.array(item)), pa.array(overlap), pa.array(answer)],
                         ["doc_id", "item_id", "overlap", "answer"])
 
         found = found.union(texts.mapInArrow(run, kinds))
