@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # The exact shape of a stored time; anything else (blanks around it, a date alone,
 # a 'T' separator) is treated as unparseable rather than guessed at.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000

@@ -265,12 +265,8 @@ def inject_faults(df: DataFrame, key: str, changes: dict) -> DataFrame:
 
     Used to show that a contract catches a bad status or a copied key.
     """
-    out = df
-    columns = sorted({c for cells in changes.values() for c in cells})
-    for c in columns:
-        expr = F.col(c)
-        for k, cells in changes.items():
-            if c in cells:
-                expr = F.when(F.col(key) == F.lit(k), F.lit(cells[c])).otherwise(expr)
-        out = out.withColumn(c, expr.cast(dict(df.dtypes)[c]))
-    return out
+    changed = {c: F.col(c) for cells in changes.values() for c in cells}
+    for k, cells in changes.items():
+        for c, value in cells.items():
+            changed[c] = F.when(F.col(key) == F.lit(k), F.lit(value)).otherwise(changed[c])
+    return df.withColumns({c: expr.cast(dict(df.dtypes)[c]) for c, expr in changed.items()})

@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared checkpoint folder once and read it back: what follows
+    reads the columns it needs from files that outlive any executor."""
+    from parcelscope.settings import job_dir
+
+    path = job_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def stack_metrics(df: DataFrame, metrics: dict, keys=()) -> DataFrame:
     """Turn named numeric expressions of ``df`` into rows ``(*keys, metric, value double)``."""
     keys = list(keys)
@@ -33,15 +43,17 @@ def global_rank(df: DataFrame, order_cols, name: str = "rank", partitions: int |
     Rows are range-partitioned and sorted within partitions; each row's position
     inside its partition comes from ``monotonically_increasing_id`` (partition id in
     the upper bits, row index in the lower 33 bits), and partition offsets come from
-    per-partition counts (a few rows).  Give a unique tie-breaker in ``order_cols``
+    per-partition counts (a few rows).  The placed rows are written once, since Spark could
+    partition them anew, with other bounds, for the counts and for the ranks.  Give a unique tie-breaker in ``order_cols``
     for a deterministic result.
     """
     from parcelscope.settings import shuffle_partitions
 
     n = partitions or shuffle_partitions(df.sparkSession)
-    placed = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    placed = stored(df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+                    .withColumn("__pid", F.spark_partition_id())
+                    .withColumn("__idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))),
+                    "ranked")
     from pyspark.sql import Window
 
     counts = placed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

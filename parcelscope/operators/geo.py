@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ def prefix_centroids(geo: DataFrame, lat_range, lng_range) -> DataFrame:
         F.count_distinct("geolocation_state").alias("states"))
 
 
-def trim_outliers(geo: DataFrame, max_deviation: float = 3.0, max_rounds: int = 1000,
-                  ) -> DataFrame:
+def trim_outliers(geo: DataFrame, max_deviation: float = 3.0) -> DataFrame:
     """Per prefix, repeatedly drop distinct points farther than ``max_deviation``
     degrees (latitude or longitude) from the kept points' centroid, unless that
     would drop them all; stop when a round drops nothing.
@@ -44,7 +44,7 @@ def trim_outliers(geo: DataFrame, max_deviation: float = 3.0, max_rounds: int =
               .checkpoint(eager=True))
     finished = []
     dev = F.lit(float(max_deviation))
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):  # each further round has dropped a point, so this ends
         cent = active.groupBy(PREFIX).agg(
             (F.sum(F.col("w") * F.col(LAT)) / F.sum("w")).alias("c_lat"),
             (F.sum(F.col("w") * F.col(LNG)) / F.sum("w")).alias("c_lng"),
@@ -68,6 +68,4 @@ def trim_outliers(geo: DataFrame, max_deviation: float = 3.0, max_rounds: int =
                   .where((F.abs(F.col(LAT) - F.col("c_lat")) <= dev)
                          & (F.abs(F.col(LNG) - F.col("c_lng")) <= dev))
                   .select(PREFIX, LAT, LNG, "w").checkpoint(eager=True))
-    else:
-        raise RuntimeError(f"outlier trimming did not settle within {max_rounds} rounds")
     return reduce(DataFrame.unionByName, finished)

@@ -14,11 +14,6 @@ the data.  :func:`exact_quantiles` instead
 Quantiles use linear interpolation between order statistics, like the common
 dataframe default: the p-quantile of n values is x[k] + f * (x[k+1] - x[k]) with
 k + f = p * (n - 1), x 0-based.
-
-A caller that expects few distinct values per group (counts, codes) may pass
-``max_buffered_values``: a distinct-count sketch then checks the bound (one extra pass
-over the input), and within it the single ``percentile`` aggregate runs with a proven
-buffer size; beyond it the rank search runs.  By default no sketch pass is made.
 """
 
 from __future__ import annotations
@@ -26,17 +21,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelscope.operators.frames import stored
 from parcelscope.settings import shuffle_partitions
 
 
-# Largest number of distinct values per group a caller may allow ``percentile`` to hold.
-MAX_BUFFERED_VALUES = 200_000
-# Headroom over the distinct-count estimate (its relative error is about 2%).
-SKETCH_MARGIN = 1.25
-
-
 def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), partitions: int | None = None,
-                    max_buffered_values: int = 0, keep_empty_groups: bool = False) -> DataFrame:
+                    keep_empty_groups: bool = False) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     Returns one row per (group, p) with columns ``*group_cols, p, quantile``.  Nulls
@@ -44,53 +34,14 @@ def exact_quantiles(df: DataFrame, value: str, probs, group_cols=(), partitions:
     ``keep_empty_groups`` one row per p with a null quantile.
     """
     group_cols = list(group_cols)
-    if max_buffered_values > MAX_BUFFERED_VALUES:
-        raise ValueError(f"max_buffered_values above {MAX_BUFFERED_VALUES}")
-    if max_buffered_values > 0:
-        widest = (df.where(F.col(value).isNotNull()).groupBy(*group_cols)
-                  .agg(F.approx_count_distinct(F.col(value), 0.02).alias("d"))
-                  .agg(F.max("d")).first()[0])
-        if widest is None or widest * SKETCH_MARGIN <= max_buffered_values:
-            return _buffered_quantiles(df, value, probs, group_cols, keep_empty_groups)
-    return _ranked_quantiles(df, value, probs, group_cols, partitions, keep_empty_groups)
-
-
-def _with_empty_groups(result: DataFrame, counts: DataFrame, probs, group_cols) -> DataFrame:
-    """Add null-quantile rows for groups whose value counts hold only nulls."""
-    empty = (counts.groupBy(*group_cols).agg(F.count("v").alias("__values"))
-             .where(F.col("__values") == 0)
-             .select(*group_cols, F.inline(F.array(*[F.struct(F.lit(float(p)).alias("p"))
-                                                     for p in probs])))
-             .withColumn("quantile", F.lit(None).cast("double")))
-    return result.unionByName(empty)
-
-
-def _buffered_quantiles(df: DataFrame, value: str, probs, group_cols, keep_empty_groups=False,
-                        ) -> DataFrame:
-    """``percentile`` per group; only for groups with a checked number of distinct values."""
-    qs = F.percentile(F.col(value).cast("double"), [float(p) for p in probs])
-    source = df if keep_empty_groups else df.where(F.col(value).isNotNull())
-    agg = source.groupBy(*group_cols).agg(qs.alias("qs"))
-    if keep_empty_groups:
-        agg = agg.withColumn("qs", F.coalesce("qs", F.array_repeat(F.lit(None).cast("double"),
-                                                                   len(probs))))
-    zipped = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
-                          F.col("qs").alias("quantile"))
-    return agg.select(*group_cols, F.inline(zipped))
-
-
-def _ranked_quantiles(df: DataFrame, value: str, probs, group_cols, partitions,
-                      keep_empty_groups=False) -> DataFrame:
-    """The rank search over range-partitioned value counts (no group in one task)."""
-    spark = df.sparkSession
-    n_parts = partitions or shuffle_partitions(spark)
+    n_parts = partitions or shuffle_partitions(df.sparkSession)
     v = F.col(value)
 
     all_counts = (df.groupBy(*group_cols, v.cast("double").alias("v"))
                   .agg(F.count(F.lit(1)).alias("c")))
     counts = all_counts.where(F.col("v").isNotNull())
-    ranged = (counts.repartitionByRange(n_parts, *group_cols, "v")
-              .withColumn("pid", F.spark_partition_id()))
+    ranged = stored(counts.repartitionByRange(n_parts, *group_cols, "v")
+                    .withColumn("pid", F.spark_partition_id()), "value-counts")
     within = Window.partitionBy("pid", *group_cols).orderBy("v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("cum_in_part", F.sum("c").over(within))
@@ -134,6 +85,15 @@ def _ranked_quantiles(df: DataFrame, value: str, probs, group_cols, partitions,
         result = _with_empty_groups(result, all_counts, probs, group_cols)
     return result
 
+def _with_empty_groups(result: DataFrame, counts: DataFrame, probs, group_cols) -> DataFrame:
+    """Add null-quantile rows for groups whose value counts hold only nulls."""
+    empty = (counts.groupBy(*group_cols).agg(F.count("v").alias("__values"))
+             .where(F.col("__values") == 0)
+             .select(*group_cols, F.inline(F.array(*[F.struct(F.lit(float(p)).alias("p"))
+                                                     for p in probs])))
+             .withColumn("quantile", F.lit(None).cast("double")))
+    return result.unionByName(empty)
+
 
 def approx_quantiles(df: DataFrame, value: str, probs, group_cols=(), accuracy: int = 10_000,
                      ) -> DataFrame:

@@ -14,7 +14,6 @@ from parcelscope.operators.audit import (
     key_presence, key_uniqueness, orphan_rows, relationship_stats)
 from parcelscope.operators.frames import pivot_metrics
 from parcelscope.operators.geo import prefix_centroids, trim_outliers
-from parcelscope.operators.joins import join_lookup
 from parcelscope.operators.profile import profile_columns
 from parcelscope.sources.tables import CATALOG_TABLES, read_table
 
@@ -134,7 +133,7 @@ def untranslated_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     names = read_table(spark, base_dir, "category_translation").select("product_category_name")
     # Null categories are removed above, so plain equality is exact; the translation
     # table is a small lookup, broadcast after a check of its size.
-    missing = join_lookup(products, names, "product_category_name", "left_anti")
+    missing = products.join(names, "product_category_name", "left_anti")
     return (missing.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("products"))
             .orderBy("product_category_name"))
 

@@ -6,14 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.operators import orders as O
+from parcelscope.operators.frames import stored
 from parcelscope.operators.guards import (
     assert_grain, assert_unique_keys, checked_left_join, grain_report)
 from parcelscope.operators.rollups import item_rollup, item_rollup_sellers, item_totals as _totals
 from parcelscope.plans import late_delivery as L
 from parcelscope.plans.sqlparts import COHORT, TYPED_ORDERS
-from parcelscope.settings import job_dir, make_dirs, shared_dir
-from parcelscope.plans.schemas import ORDER_DATASET_SCHEMA
-from parcelscope.sources.csv import read_written_csv, write_csv_table
+from parcelscope.settings import job_dir, make_dirs
+from parcelscope.sources.csv import write_csv_table
 from parcelscope.sources.tables import (
     CUSTOMERS, ORDER_ITEMS, ORDERS, read_table, require_rows)
 from parcelscope.functions.times import parse_time
@@ -120,8 +120,7 @@ def build_analysis_base(spark: SparkSession, base_dir: str, check: bool = True)
     cohort, base = analysis_base_frame(
         read_table(spark, base_dir, ORDERS), read_table(spark, base_dir, ORDER_ITEMS),
         read_table(spark, base_dir, CUSTOMERS), check=check)
-    shared_dir(spark)
-    base = base.checkpoint(eager=True)
+    base = stored(base, "analysis-base")
     if check:
         assert_grain(grain_report(spark, cohort, base))
     return base
@@ -216,8 +215,8 @@ def late_delivery_report(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = (out_dir or job_dir(spark, "late_delivery_report")).rstrip("/")
     make_dirs(out_dir)
     written = write_late_delivery_report(spark, base_dir, out_dir)
-    rows = [(name, path, spark.read.option("header", True).csv(path).count())
-            for name, path in written.items()]
+    rows = [(name, path, spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+             .csv(path).count()) for name, path in written.items()]
     return spark.createDataFrame(rows, "table_name string, path string, rows bigint")
 
 
@@ -247,7 +246,8 @@ def order_dataset_frame(orders_raw: DataFrame, items: DataFrame, customers: Data
 
 def order_dataset_build(spark: SparkSession, base_dir: str, out_path: str | None = None,
                         ) -> DataFrame:
-    """Build the all-orders dataset, write it as headed CSV and return what was written.
+    """Build the all-orders dataset, write it as headed CSV and return it, from a Parquet
+    copy that keeps types and line breaks.
 
     Fails on a missing or empty input table and when the output's parent folder is
     missing.  ``out_path`` defaults to a fresh folder under the shared checkpoint folder.
@@ -259,8 +259,9 @@ def order_dataset_build(spark: SparkSession, base_dir: str, out_path: str | None
     if out_path is None:
         out_path = job_dir(spark, "order_dataset")
         _make_parent(spark, out_path)
+    dataset = stored(dataset, "order-dataset")
     write_csv_table(dataset, out_path)
-    return read_written_csv(spark, out_path, ORDER_DATASET_SCHEMA)
+    return dataset
 
 
 ORDER_DATASET_BUILD_SQL = f"""WITH {TYPED_ORDERS},

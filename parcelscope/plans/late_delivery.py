@@ -17,7 +17,6 @@ from parcelscope.functions.numbers import money_sum, round_half_even
 from parcelscope.functions.times import day_fraction_between, month_start, parse_time
 from parcelscope.operators import orders as O
 from parcelscope.operators.frames import pivot_metrics, stack_metrics
-from parcelscope.operators.joins import join_lookup
 from parcelscope.operators.quantiles import approx_quantiles, exact_quantiles
 from parcelscope.operators.rates import at_least, rate_table
 from parcelscope.operators.rollups import item_rollup_sellers
@@ -380,21 +379,15 @@ def late_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late rate per English category of the items in cohort orders.
 
     An order counts once per category it has items in; a missing product, a null
-    category or a missing translation gives ``unknown``.  The translation table does
-    not grow with the data: it is broadcast after a check of its size, so the item
-    side is not shuffled for it; skewed partitions of popular products are split
-    by adaptive execution.
+    category or a missing translation gives ``unknown``.  Skewed partitions of popular
+    products are split by adaptive execution.
     """
     cohort = O.label_cohort(_orders(spark, base_dir)).select("order_id", "is_late")
-    # Distinct (order, product) pairs first, folded map-side before the join on the
-    # (possibly hot) product key; an order still counts once per category.
-    items = (read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "product_id")
-             .distinct())
+    items = read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "product_id")
     products = read_table(spark, base_dir, PRODUCTS).select("product_id", "product_category_name")
     names = read_table(spark, base_dir, CATEGORY_TRANSLATION).select(
         "product_category_name", "product_category_name_english")
-    cats = (join_lookup(items.join(products, "product_id", "left"), names,
-                        "product_category_name", "left")
+    cats = (items.join(products, "product_id", "left").join(names, "product_category_name", "left")
             .select("order_id", F.coalesce("product_category_name_english",
                                            F.lit(UNKNOWN_CATEGORY)).alias("category"))
             .distinct())
@@ -439,10 +432,7 @@ def late_rate_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late rate per (seller state, customer state) route; an order counts once per route."""
     cohort = _with_state(spark, base_dir, O.label_cohort(_orders(spark, base_dir))).select(
         "order_id", "is_late", "customer_state")
-    # Distinct (order, seller) pairs first: repeated items of one seller in an order
-    # are folded map-side before the join on the (possibly hot) seller key.
-    items = (read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "seller_id")
-             .distinct())
+    items = read_table(spark, base_dir, ORDER_ITEMS).select("order_id", "seller_id")
     sellers = read_table(spark, base_dir, SELLERS).select("seller_id", "seller_state")
     routes = (items.join(sellers, "seller_id", "inner")
               .where(F.col("seller_state").isNotNull())
@@ -694,7 +684,8 @@ def retention_after_first_delivery(spark: SparkSession, base_dir: str) -> DataFr
     so a person with very many orders costs one row per task before the shuffle.
     """
     customers = read_table(spark, base_dir, CUSTOMERS).select("customer_id", "customer_unique_id")
-    cohort = O.label_cohort(_orders(spark, base_dir)).join(customers, "customer_id", "inner")
+    cohort = (O.label_cohort(_orders(spark, base_dir)).where(F.col(O.PURCHASED).isNotNull())
+              .join(customers, "customer_id", "inner"))
     first = cohort.groupBy("customer_unique_id").agg(
         F.min(F.struct(F.col(O.PURCHASED).alias("t"), F.col("order_id").alias("o"),
                        F.col("is_late").alias("late"))).alias("f"))
@@ -714,7 +705,7 @@ RETENTION_AFTER_FIRST_DELIVERY_SQL = f"""WITH {COHORT},
 c AS (SELECT customer_id, customer_unique_id FROM customers),
 f AS (SELECT customer_unique_id, arg_min(is_late, (order_purchase_timestamp, order_id)) AS late,
         min(order_purchase_timestamp) AS t
-      FROM cohort JOIN c USING (customer_id) GROUP BY 1),
+      FROM cohort JOIN c USING (customer_id) WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1),
 o AS (SELECT customer_unique_id, order_purchase_timestamp FROM typed JOIN c USING (customer_id)),
 r AS (SELECT DISTINCT f.customer_unique_id FROM f JOIN o USING (customer_unique_id)
       WHERE o.order_purchase_timestamp > f.t),

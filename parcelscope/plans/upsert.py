@@ -96,6 +96,10 @@ def apply_batch(spark: SparkSession, state_dir: str, batch_id: int, orders: Data
 
     # Orders touched by this batch: new or changed rows, new items, changed customers.
     all_orders = T.rows_upto(spark, o_dir, batch_id, ORDER_COLUMNS)
+    if all_orders is None:  # no batch has brought an order yet: items and customers wait in their logs
+        write_batch(spark.range(1).select(F.lit(True).alias("applied")), f"{state_dir}/_ledger",
+                    "batch_id", batch_id)
+        return True
     by_customer = (all_orders.join(customers.select("customer_id"), "customer_id", "left_semi")
                    .select("order_id"))
     touched = (orders.select("order_id").unionByName(items.select("order_id"))

@@ -116,10 +116,8 @@ def test_rounding_matches_dataframe_rounding(spark):
 
 def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
-    for buffered in (0, 100):
-        got = {r["p"]: r["quantile"]
-               for r in exact_quantiles(df, "v", (0.25, 0.5, 0.75), max_buffered_values=buffered).collect()}
-        assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
+    got = {r["p"]: r["quantile"] for r in exact_quantiles(df, "v", (0.25, 0.5, 0.75)).collect()}
+    assert got == {0.25: 1.75, 0.5: 2.5, 0.75: 4.75}
 
 
 def test_exact_quantiles_match_brute_force_with_groups_and_hot_values(spark):
@@ -133,15 +131,13 @@ def test_exact_quantiles_match_brute_force_with_groups_and_hot_values(spark):
     rows.append((9, None))
     df = spark.createDataFrame(rows, "g int, v double").repartition(5)
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    for buffered in (0, 10_000):   # rank search, then the bounded single aggregate
-        got = {(r["g"], r["p"]): r["quantile"]
-               for r in exact_quantiles(df, "v", probs, ["g"], partitions=6,
-                                        max_buffered_values=buffered).collect()}
-        for g in range(4):
-            vals = np.array([v for gg, v in rows if gg == g and v is not None])
-            for p in probs:
-                assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
-        assert not any(k[0] == 9 for k in got)
+    got = {(r["g"], r["p"]): r["quantile"]
+           for r in exact_quantiles(df, "v", probs, ["g"], partitions=6).collect()}
+    for g in range(4):
+        vals = np.array([v for gg, v in rows if gg == g and v is not None])
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-12)
+    assert not any(k[0] == 9 for k in got)
 
 
 def test_global_rank_matches_sorting(spark):
@@ -196,20 +192,30 @@ def test_equal_rates_are_ordered_by_state(spark):
 
 def test_exact_quantiles_can_keep_groups_without_values(spark):
     df = spark.createDataFrame([(1, 2.0), (1, 4.0), (2, None)], "g int, v double")
-    for buffered in (0, 100):
-        got = sorted((r["g"], r["quantile"]) for r in exact_quantiles(
-            df, "v", (0.5,), ["g"], max_buffered_values=buffered, keep_empty_groups=True).collect())
-        assert got == [(1, 3.0), (2, None)]
-
-
-def test_lookup_join_broadcasts_only_within_its_bound(spark):
-    from parcelscope.operators.joins import join_lookup
-
-    big = spark.createDataFrame([(i % 3, i) for i in range(30)], "k int, v int")
-    small = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
-    for bound, broadcast in ((10, True), (1, False)):
-        out = join_lookup(big, small, "k", "left", max_rows=bound)
-        plan = out._jdf.queryExecution().logical().toString()
-        assert ("broadcast" in plan.lower()) == broadcast
-        assert sorted(tuple(r) for r in out.collect()) == sorted(
-            (i % 3, i, {0: "a", 1: "b"}.get(i % 3)) for i in range(30))
+    got = sorted((r["g"], r["quantile"]) for r in exact_quantiles(
+        df, "v", (0.5,), ["g"], keep_empty_groups=True).collect())
+    assert got == [(1, 3.0), (2, None)]
+
+
+def test_ranks_are_whole_when_rows_outnumber_the_range_sample(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    (spark.range(150_000).select("id", (F.xxhash64("id") % 5_000).cast("double").alias("score"), F.col("id").alias("other"))
+     .coalesce(2).write.parquet(path))
+    ranked = global_rank(spark.read.parquet(path), [F.desc("score"), F.asc("id")], partitions=7)
+    found = ranked.select("rank").agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(found) == (150_000, 1, 150_000)
+
+
+def test_a_time_with_a_line_break_at_its_end_is_unparseable(spark):
+    from parcelscope.functions.times import parse_time
+
+    df = spark.createDataFrame([("2017-01-02 03:04:05",), ("2017-01-02 03:04:05\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_time("t")).collect()] == [False, True]
+
+
+def test_injected_faults_change_only_the_rows_named(spark):
+    from parcelscope.operators.contracts import inject_faults
+
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "x")], "k string, s string")
+    out = inject_faults(df, "k", {"a": {"s": "bad"}, "b": {"k": "a"}})
+    assert sorted(map(tuple, out.collect())) == [("a", "bad"), ("a", "x"), ("c", "x")]

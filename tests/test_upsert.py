@@ -40,3 +40,14 @@ def test_items_before_orders_changes_and_replays(spark):
         ("o2", "delivered", 0, 2, 12.5, 1.25, "RJ"),
         ("o3", "canceled", 0, None, None, None, None),
     ]
+
+
+def test_batches_without_orders_wait_for_them(spark):
+    state = tempfile.mkdtemp(prefix="upsert-")
+    df = spark.createDataFrame
+    item = ("o1", 1, "p", "s1", "2018-01-02 00:00:00", 5.0, 0.5)
+    batches = [([], [item], []), ([], [], [("c1", "u1", 1000, "a", "SP")]),
+               ([_order("o1", "c1", "shipped", None)], [], [])]
+    for n, (orders, items, customers) in enumerate(batches):
+        assert apply_batch(spark, state, n, df(orders, ORDERS_DDL), df(items, ITEMS_DDL), df(customers, CUSTOMERS_DDL))
+    assert [tuple(r) for r in current_dataset(spark, state).collect()] == [("o1", "shipped", 0, 1, 5.0, 0.5, "SP")]

@@ -24,7 +24,7 @@ def _faulted_catalog(spark, sf0001):
     rows[0] = rows[0][:2] + ("Delivered",) + rows[0][3:]            # wrong case
     rows[1] = (rows[2][0],) + rows[1][1:]                            # copied key
     rows, ddl = tables["customers"]
-    rows[0] = rows[0][:2] + (999,) + rows[0][3:4] + ("SPX",)         # zip too small, state too long
+    rows[0] = rows[0][:2] + (999,) + rows[0][3:4] + ("SP\n",)        # zip too small, state with a line break
     return write_catalog(spark, tables)
 
 
