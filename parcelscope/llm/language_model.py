@@ -71,7 +71,7 @@ def _frequent(counts: DataFrame, capacity: int) -> DataFrame:
     return counts.where(level >= F.lit(float(least)))
 
 
-def score_texts(documents: DataFrame, training: DataFrame, capacity: int = 1_000_000) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, capacity: int = 400_000) -> DataFrame:
     """Score ``documents (doc_id, text)`` with a model of ``training (text)``.
 
     Returns for every row: ``doc_id``; ``n_tokens``, words plus one end; ``n_known``, those
