@@ -35,7 +35,7 @@ from parcelscope.settings import shuffle_partitions
 
 BAND_RATIO = 1.35
 BLOCK_ROWS = 1024
-SKETCH_BITS = 512
+LEAST_BITS = 512
 
 
 def max_difference(total: int, percent: int) -> int:
@@ -92,11 +92,27 @@ def _signatures(grams: np.ndarray, percent: int, documents: int) -> np.ndarray:
     return np.unique(np.concatenate(found)).view(np.int64)
 
 
-def _sketch(grams: np.ndarray) -> np.ndarray:
-    """Parity of the set's elements in each of ``SKETCH_BITS`` bins: two sketches differ in
-    no more bits than the sets differ in elements."""
-    odd = np.bincount((grams & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.uint64)
+def _sketch(grams: np.ndarray) -> bytes:
+    """Parity of the set's elements in each of a number of bins: two sketches differ in no
+    more bits than the sets differ in elements. Larger sets get more bins, so that unlike
+    sets stay well apart; halves can be laid over each other to meet a smaller sketch."""
+    bits = LEAST_BITS
+    while len(grams) > 1.37 * bits:
+        bits *= 2
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _folded(sketches: list[bytes]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Sizes of the sketches, and for each size those at least as large, brought down to it."""
+    sizes = np.array([len(x) for x in sketches])
+    folded = {}
+    for size in np.unique(sizes).tolist():
+        rows = np.zeros((len(sketches), size // 8), np.uint64)
+        for i in np.flatnonzero(sizes >= size):
+            rows[i] = np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, size // 8))
+        folded[size] = rows
+    return sizes, folded
 
 
 def _sets(batch: pa.RecordBatch, gram: int) -> Iterator[np.ndarray]:
@@ -123,7 +139,7 @@ def _index(documents: int, gram: int, percent: int):
                 sizes.append(len(grams))
                 first = len(grams) > 0 and node not in seen
                 keys.append(_signatures(grams, percent, documents) if first else None)
-                sketches.append(_sketch(grams).tobytes() if first else None)
+                sketches.append(_sketch(grams) if first else None)
                 if len(seen) < 1_000_000:  # copies met again in a task need no second entry
                     seen.add(node)
             yield pa.RecordBatch.from_arrays(
@@ -177,14 +193,20 @@ def _forest(n: int, closer, linked) -> list[tuple[int, int]]:
     return found
 
 
-def _close(sizes: np.ndarray, sketches: np.ndarray, percent: int, block: np.ndarray | None = None):
+def _close(sizes: np.ndarray, sketches: list[bytes], percent: int, block: np.ndarray | None = None):
     """Whether sizes and sketches leave a link possible."""
+    widths, folded = _folded(sketches)
+
     def closer(i: int, rest: np.ndarray) -> np.ndarray:
         if block is not None and len(rest):
             rest = rest[block[rest] != block[i]]
         low, high = np.minimum(sizes[i], sizes[rest]), np.maximum(sizes[i], sizes[rest])
         rest = rest[100 * low >= percent * high]
-        apart = np.bitwise_count(sketches[rest] ^ sketches[i]).sum(1, dtype=np.int64)
+        width = np.minimum(widths[i], widths[rest])
+        apart = np.zeros(len(rest), np.int64)
+        for size in np.unique(width).tolist():
+            rows = folded[size]
+            apart[width == size] = np.bitwise_count(rows[rest[width == size]] ^ rows[i]).sum(1, dtype=np.int64)
         fits = apart <= (sizes[rest] + sizes[i]) * (100 - percent) // (100 + percent)
         return rest[fits][np.argsort(apart[fits], kind="stable")]
 
@@ -201,8 +223,7 @@ def _coarse(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "key"):
             nodes = group["node"].to_numpy()
-            sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(nodes), -1)
-            closer = _close(group["n_shingles"].to_numpy(), sketches, percent)
+            closer = _close(group["n_shingles"].to_numpy(), group["sketch"].to_pylist(), percent)
             if found := _forest(len(nodes), closer, lambda i, j: True):
                 yield _links(nodes, found)
 
@@ -218,7 +239,7 @@ def _verified(percent: int):
             sizes = np.array([len(x) for x in sets], np.int64)
             block = group["block"].to_numpy()
             within = block.min() == block.max()
-            closer = _close(sizes, np.stack([_sketch(x) for x in sets]), percent, None if within else block)
+            closer = _close(sizes, [_sketch(x) for x in sets], percent, None if within else block)
 
             def linked(i: int, j: int, sets=sets, sizes=sizes) -> bool:
                 both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
