@@ -1,6 +1,7 @@
 """Every job of the library by name: ``JOBS[name](spark, base_dir) -> DataFrame``."""
 
-from parcelscope.plans import audit, datasets, late_delivery, quality, streams
+from parcelscope.plans import (
+    audit, datasets, late_delivery, order_checks, order_features, quality, streams)
 from parcelscope.plans import model as modelling
 
 JOBS = {
@@ -76,6 +77,12 @@ JOBS = {
         "stream_late_rate_by_state": streams.stream_late_rate_by_state,
         "stream_item_rollup_upsert": streams.stream_item_rollup_upsert,
         "stream_order_dataset_upsert": streams.stream_order_dataset_upsert,
+        "order_timeline_audit": order_checks.order_timeline_audit,
+        "order_payment_reconciliation": order_checks.order_payment_reconciliation,
+        "seller_history_at_approval": order_features.seller_history_at_approval,
+        "order_shipping_distance": order_features.order_shipping_distance,
+        "canonical_city_names": order_features.canonical_city_names,
+        "orders_from_change_feed": streams.orders_from_change_feed,
         "late_delivery_model_training": modelling.late_delivery_model_training,
         "late_risk_scoring": modelling.late_risk_scoring,
 }

@@ -136,7 +136,7 @@ def late_delivery_analysis_base(spark: SparkSession, base_dir: str,
     """
     base = build_analysis_base(spark, base_dir)
     report_dir = (report_dir or job_dir(spark, "late_delivery_report")).rstrip("/")
-    make_dirs(report_dir)
+    make_dirs(spark, report_dir)
     write_late_delivery_report_from(base, report_dir)
     return base
 
@@ -213,7 +213,7 @@ def late_delivery_report(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write the late-delivery report tables from one analysis base; return, per table,
     the folder written and its row count (read back from the written files)."""
     out_dir = (out_dir or job_dir(spark, "late_delivery_report")).rstrip("/")
-    make_dirs(out_dir)
+    make_dirs(spark, out_dir)
     written = write_late_delivery_report(spark, base_dir, out_dir)
     rows = [(name, path, spark.read.option("header", True).option("multiLine", True).option("escape", '"')
              .csv(path).count()) for name, path in written.items()]
@@ -283,7 +283,7 @@ LEFT JOIN customers cu ON t.customer_id IS NOT DISTINCT FROM cu.customer_id"""
 
 def _make_parent(spark: SparkSession, path: str) -> None:
     """Create the parent folder of a job's own output."""
-    make_dirs(path.rstrip("/").rsplit("/", 1)[0])
+    make_dirs(spark, path.rstrip("/").rsplit("/", 1)[0])
 
 
 def typed_orders_layer(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelscope.operators.orders import ORDER_STATUSES, ORDER_TIME_COLUMNS
+from parcelscope.plans.sqlparts import ts
 from parcelscope.settings import job_dir
-from parcelscope.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, read_table
+from parcelscope.sources.csv import EmptyInputError
+from parcelscope.sources.tables import (
+    CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDER_UPDATES, ORDERS, read_table)
+from parcelscope.streaming import change_feed
 from parcelscope.streaming import jobs as J
 from parcelscope.streaming.sources import table_stream
 
@@ -113,3 +118,29 @@ def stream_order_dataset_upsert(spark: SparkSession, base_dir: str, work_dir: st
                for name in (ORDERS, ORDER_ITEMS, CUSTOMERS)]
     _run(J.start_order_dataset_upsert(*streams, f"{work}/state", ckpt))
     return current_dataset(spark, f"{work}/state")
+
+
+def orders_from_change_feed(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply the feed of order updates; return the current orders.
+
+    Bad updates go to a quarantine table with their reasons. The same ``work_dir`` resumes."""
+    work, ckpt = _dirs(spark, "order_updates", work_dir)
+    updates = table_stream(spark, base_dir, ORDER_UPDATES, max_files_per_trigger)
+    _run(change_feed.start_order_updates(updates, f"{work}/orders", ckpt))
+    orders = change_feed.refresh_orders(spark, f"{work}/orders")
+    if orders is None:
+        raise EmptyInputError(f"{base_dir} holds no order updates")
+    return orders
+
+
+ORDERS_FROM_CHANGE_FEED_SQL = f"""WITH typed AS (SELECT order_id, version, batch, operation, customer_id, order_status,
+    {", ".join(f"{ts(c)} AS {c}, {c} AS {c}_text" for c in ORDER_TIME_COLUMNS)} FROM order_updates),
+good AS (SELECT * FROM typed WHERE operation = 'delete' OR (operation = 'upsert' AND customer_id IS NOT NULL
+  AND order_status IN ({", ".join(f"'{x}'" for x in ORDER_STATUSES)})
+  AND order_purchase_timestamp IS NOT NULL AND order_estimated_delivery_date IS NOT NULL)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY version DESC, batch DESC, operation DESC NULLS LAST,
+  customer_id DESC NULLS LAST, order_status DESC NULLS LAST,
+  {", ".join(f"{c}_text DESC NULLS LAST" for c in ORDER_TIME_COLUMNS)}) AS place FROM good)
+SELECT order_id, version, customer_id, order_status, {", ".join(ORDER_TIME_COLUMNS)}
+FROM ranked WHERE place = 1 AND operation = 'upsert'"""

@@ -59,26 +59,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path of a local (``file:`` or scheme-less) location, else None."""
-    from urllib.parse import urlparse
-
-    parsed = urlparse(path)
-    if parsed.scheme == "file":
-        return parsed.path
-    if parsed.scheme == "":
-        return path
-    return None
-
-
-def make_dirs(path: str) -> None:
-    """Create a local output folder (and parents); cluster file systems need no step,
-    Spark's writers create folders there."""
-    import os
-
-    local = local_path(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
+def _located(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark itself uses for ``path``, and the path in it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, target = _located(spark, path)
+    return fs.exists(target) and fs.getFileStatus(target).isFile()
+
+
+def parent_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the folder that is to hold ``path`` exists."""
+    fs, target = _located(spark, path)
+    return fs.exists(fs.makeQualified(target).getParent())
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder, and the folders above it, where Spark would write it."""
+    fs, target = _located(spark, path)
+    fs.mkdirs(target)
 
 
 def build_session(app_name: str = "parcelscope", master: str | None = None,

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelscope.settings import local_path
+from parcelscope.settings import parent_exists
 from parcelscope.sources.tables import MissingInputError
 
 # Text that dataframe tools read as missing by default; the raw exports rely on it.
@@ -17,6 +15,12 @@ NULL_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Text that counts as a number; blanks around it make it text.
+NUMBER_PATTERNS = {
+    "bigint": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+}
+
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -37,9 +41,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     read schema by position).  A missing path, an empty file or a file without a header
     line raises.  ``multiline`` allows quoted line breaks (such files cannot be split).
     """
-    local = local_path(path)
-    if local is not None and not os.path.exists(local):
-        raise MissingInputError(path)
     reader = (spark.read.option("header", True).option("escape", '"')
               .option("multiLine", multiline).option("mode", "FAILFAST")
               .option("inferSchema", False))
@@ -64,6 +65,50 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     return cleaned.select(typed)
 
 
+def _number(value: Column, data_type: str) -> Column:
+    """The value as ``bigint`` or ``double``; null where the text is no such number."""
+    return F.when(value.rlike(NUMBER_PATTERNS[data_type]), value.try_cast(data_type))
+
+
+def typed_columns(text: DataFrame, types: dict[str, str]) -> DataFrame:
+    """``text`` with the columns of ``types`` in their type (``string``, ``long`` or
+    ``double``); reading a value that doesn't fit its column's type fails."""
+    def typed(column: str) -> Column:
+        value = F.col(f"`{column}`")
+        data_type = {"long": "bigint"}.get(types.get(column, "string"), types.get(column, "string"))
+        if data_type == "string":
+            return value
+        number = _number(value, data_type)
+        wrong = F.concat(F.lit(f"column {column} holds no {data_type}: "), value)
+        return F.when(value.isNotNull() & number.isNull(), F.raise_error(wrong).cast(data_type)).otherwise(number).alias(column)
+
+    return text.select([typed(column) for column in text.columns])
+
+
+def column_types(text: DataFrame) -> DataFrame:
+    """Per column of a table of text: ``column_name, position, data_type, nulls``.
+
+    ``bigint`` if no value is null and all are whole numbers of 64 bits, else ``double`` if
+    all values are decimal numbers or there are none, else ``string``. One pass over all rows.
+    """
+    def found(position: int, column: str) -> Column:
+        value = F.col(f"`{column}`")
+        nulls = F.count_if(value.isNull())
+        all_are = lambda kind: F.count_if(value.isNotNull() & _number(value, kind).isNull()) == 0
+        return F.struct(F.lit(column).alias("column_name"), F.lit(position).alias("position"),
+                        F.when((nulls == 0) & all_are("bigint"), "bigint").when(all_are("double"), "double")
+                        .otherwise("string").alias("data_type"), nulls.alias("nulls"))
+
+    return text.agg(F.array(*[found(*column) for column in enumerate(text.columns)]).alias("columns")).select(
+        F.inline("columns"))
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV without a contract, with the types that :func:`column_types` finds."""
+    text = read_csv_table(spark, path, multiline=True)
+    return typed_columns(text, {row["column_name"]: row["data_type"] for row in column_types(text).collect()})
+
+
 def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headed CSV into the folder ``path``, replacing earlier output.
 
@@ -71,11 +116,8 @@ def write_csv_table(df: DataFrame, path: str, single_file: bool = False) -> None
     are escaped by doubling and zone-less timestamps use ``yyyy-MM-dd HH:mm:ss``.
     ``single_file`` is meant for small summaries only.
     """
-    local = local_path(path)
-    if local is not None:
-        parent = os.path.dirname(os.path.abspath(local))
-        if not os.path.isdir(parent):
-            raise MissingOutputDirError(f"output folder {parent} does not exist")
+    if not parent_exists(df.sparkSession, path):
+        raise MissingOutputDirError(f"the folder that should hold {path} does not exist")
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -110,16 +152,21 @@ def _require_header(df: DataFrame, path: str, required=()) -> DataFrame:
 
 def load_order_tables(spark: SparkSession, orders_path: str, items_path: str,
                       customers_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Load orders (five times parsed), items and customers from headed CSV.
+    """Load orders (five times parsed), items and customers (typed) from headed CSV.
 
     Each path must exist and have a header line; partial tables are accepted (only
-    the columns present are read).  Unparseable times become null.
+    the columns present are read).  Unparseable times become null; a price or another
+    number that is none fails when it is read.
     """
+    from parcelscope.catalog import CONTRACTS
     from parcelscope.functions.times import parse_time
 
+    def typed(frame: DataFrame, table: str) -> DataFrame:
+        return typed_columns(frame, {field.name: field.dtype for field in CONTRACTS[table].fields})
+
     orders = read_csv_table(spark, orders_path)
-    items = read_csv_table(spark, items_path)
-    customers = read_csv_table(spark, customers_path)
+    items = typed(read_csv_table(spark, items_path), "order_items")
+    customers = typed(read_csv_table(spark, customers_path), "customers")
     _require_header(orders, orders_path, ("order_id",))
     orders = orders.select([parse_time(c).alias(c) if c in ORDER_TIME_COLUMNS else F.col(c)
                             for c in orders.columns])

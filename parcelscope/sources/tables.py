@@ -15,6 +15,8 @@ PRODUCTS = "products"
 SELLERS = "sellers"
 GEOLOCATION = "geolocation"
 CATEGORY_TRANSLATION = "category_translation"
+# A feed of changed orders, outside the catalogue.
+ORDER_UPDATES = "order_updates"
 
 CATALOG_TABLES = (
     ORDERS, CUSTOMERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, PRODUCTS, SELLERS,

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelscope.settings import is_file
 from parcelscope.sources.tables import table_path
 
 
-def _is_local_file(path: str) -> bool:
-    parsed = urlparse(path)
-    local = parsed.path if parsed.scheme == "file" else (path if not parsed.scheme else None)
-    return local is not None and os.path.isfile(local)
-
-
 def table_stream(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream: every file added to it becomes new input.
@@ -31,7 +23,7 @@ def table_stream(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_local_file(path):
+    if is_file(spark, path):
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     else:
         stream = reader.parquet(path)

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from parcelscope.sources.tables import CATALOG_TABLES
+from parcelscope.sources.tables import CATALOG_TABLES, ORDER_UPDATES
 
 
 def data_root() -> str:
@@ -47,6 +47,8 @@ def duck_for(base_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in CATALOG_TABLES:
+    for name in (*CATALOG_TABLES, ORDER_UPDATES):
+        if name == ORDER_UPDATES and not os.path.exists(f"{base_dir}/{name}.parquet"):
+            continue  # the feed is no part of a catalogue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     return con

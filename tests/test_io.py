@@ -88,12 +88,12 @@ def test_order_loader_parses_the_five_times(spark):
     o = _write(os.path.join(d, "orders.csv"), ORDERS_HEADER +
                "o1,c1,delivered,2018-01-01 10:00:00,2018-01-01 11:00:00,2018-01-02 10:00:00,"
                "2018-01-05 10:00:00,2018-01-10 00:00:00\n")
-    i = _write(os.path.join(d, "items.csv"), "order_id,product_id\no1,p1\n")
+    i = _write(os.path.join(d, "items.csv"), "order_id,product_id,price\no1,p1,12.50\n")
     c = _write(os.path.join(d, "customers.csv"), "customer_id,customer_city\nc1,salvador\n")
     orders, items, customers = load_order_tables(spark, o, i, c)
     types = dict(orders.dtypes)
     assert [types[t] for t in orders.columns[3:]] == ["timestamp_ntz"] * 5
-    assert items.count() == 1 and customers.columns == ["customer_id", "customer_city"]
+    assert items.first()["price"] == 12.5 and customers.columns == ["customer_id", "customer_city"]
     from parcelscope.plans.late_delivery import O
 
     row = O.with_time_features(O.with_late_label(orders)).first()
