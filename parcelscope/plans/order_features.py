@@ -113,16 +113,20 @@ FROM (SELECT c.order_id, s.seller_id, s.lat,
 GROUP BY 1"""
 
 
-def plain_city(city: str | None) -> str | None:
-    """A city's name without state suffix, accents, case and extra blanks."""
-    if city is None:
-        return None
-    letters = unicodedata.normalize("NFD", city.split("/")[0])
-    return " ".join("".join(x for x in letters if not unicodedata.category(x).startswith("M")).lower().split())
+def _plain_city():
+    """An Arrow UDF: a city's name without state suffix, accents, case and extra blanks.
 
+    It is built here so that it travels whole: executors don't need the library for it."""
+    def plain(city: str | None) -> str | None:
+        if city is None:
+            return None
+        letters = unicodedata.normalize("NFD", city.split("/")[0])
+        return " ".join("".join(x for x in letters if not unicodedata.category(x).startswith("M")).lower().split())
 
-def _plain_cities(cities: pd.Series) -> pd.Series:
-    return cities.map(plain_city)
+    def plain_all(cities: pd.Series) -> pd.Series:
+        return cities.map(plain)
+
+    return F.pandas_udf(plain_all, "string")
 
 
 def canonical_city_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,11 +136,10 @@ def canonical_city_names(spark: SparkSession, base_dir: str) -> DataFrame:
     else, so the name comparison sees each spelling once. Ties go to the smallest by code
     point. No built-in function removes accents, hence the Arrow UDF.
     """
-    plain = F.pandas_udf(_plain_cities, "string")
     columns = ((CUSTOMERS, "customer"), (SELLERS, "seller"), (GEOLOCATION, "geolocation"))
     places = reduce(DataFrame.unionByName, [
         read_table(spark, base_dir, table).select(F.col(f"{prefix}_state").alias("state"), F.col(f"{prefix}_city").alias("city"))
         for table, prefix in columns])
-    spellings = places.groupBy("state", "city").agg(F.count(F.lit(1)).alias("rows")).withColumn("plain", plain("city"))
+    spellings = places.groupBy("state", "city").agg(F.count(F.lit(1)).alias("rows")).withColumn("plain", _plain_city()("city"))
     commonest = Window.partitionBy("state", "plain").orderBy(F.desc("rows"), "city")
     return spellings.select("state", "city", "rows", F.first("city").over(commonest).alias("canonical_city"))
