@@ -2,8 +2,10 @@
 
 Benchmark items are cut into passages and turned into TF-IDF vectors, weighted by how often
 the corpus uses each word. A randomised SVD, with its products summed over partitions, gives
-a latent space of few dimensions. Every document is then read in overlapping windows: those
-near a passage in the latent space are candidates. For these the longest common subsequence
+a latent space of few dimensions. Every document is then read in overlapping windows. An index
+of the items' rarer words tells which items the words around a window can hold at all; those of
+them that are not far from the window in the latent space are candidates. The index leaves out
+nothing that could pass the last test. For candidates the longest common subsequence
 of words with the whole item decides, together with a look for the item's answer (its last
 sentence) where the overlap alone leaves doubt.
 
@@ -12,6 +14,7 @@ Benchmarks are handled in blocks of bounded size, so what tasks hold does not gr
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,9 +30,8 @@ from parcelscope.llm.texts import pieces, raw_bytes, word_hashes
 WINDOW, STEP = 24, 12
 DIMENSIONS = 64
 BLOCK_ITEMS = 1000
-NEAR = 0.55  # least cosine of a candidate
-SHARE = 0.3  # least share of a window's weight in words of the benchmark
-COMMON = 0.55  # least share of a passage's weight in words that the window has too
+NEAR = 0.1  # least cosine of a candidate; a paraphrase that keeps only an item's common words has little more
+MET = 1 << 20  # meetings of a text's words with items that are looked at in one go
 SURE, LIKELY = 0.8, 0.5  # least overlap without and with the answer
 
 
@@ -62,44 +64,66 @@ class Benchmark:
 
     ids: pa.Array
     items: list[np.ndarray]
+    sizes: np.ndarray
     answers: list[np.ndarray]
     words: np.ndarray
-    weight: np.ndarray
-    other: float  # weight of a word that no item has
     latent: np.ndarray
     passages: np.ndarray
-    owner: np.ndarray
-    terms: np.ndarray  # passage * (words + 1) + word, sorted
-    gains: np.ndarray  # the word's share of the passage's weight
+    first: np.ndarray  # each item's first passage
+    least: np.ndarray  # how many of its indexed words a text must have to hold half of the item
+    posted: np.ndarray  # items by indexed word
+    post: np.ndarray  # where each word's items start and end in ``posted``
 
     def near(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(text, window's start, item)`` of all windows of the texts near a passage."""
+        """``(text, window's start, item)`` of all windows whose surroundings may hold an item."""
         spot = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         known = self.words[spot] == words
-        weight = np.where(known, self.weight[spot], self.other) ** 2
-        total = np.concatenate([[0], np.cumsum(weight)])
-        shared = np.concatenate([[0], np.cumsum(np.where(known, weight, 0))])
-        sizes = np.diff(at)
-        windows = np.where(sizes > 0, np.maximum(-(-(sizes - WINDOW) // STEP), 0) + 1, 0)
-        text = np.repeat(np.arange(len(sizes)), windows)
-        nth = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-        start = at[text] + np.maximum(np.minimum(nth * STEP, sizes[text] - WINDOW), 0)
-        end = np.minimum(start + WINDOW, at[text + 1])
-        keep = np.flatnonzero(shared[end] - shared[start] >= SHARE * (total[end] - total[start]))
-        latent = np.vstack([self.latent, np.zeros((1, self.latent.shape[1]), np.float32)])
         row = np.append(np.where(known, spot, len(self.words)), len(self.words))
-        for part in np.array_split(keep, len(keep) // 4096 + 1):
-            place = start[part][:, None] + np.arange(WINDOW)
-            place = np.where(place < end[part][:, None], place, len(words))
-            vector = latent[row[place]].sum(1)
-            vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
-            window, passage = np.nonzero(vector @ self.passages.T >= NEAR)
-            # The latent space has few dimensions; the words themselves tell chance likeness apart.
-            key = passage[:, None] * (len(self.words) + 1) + row[place[window]]
-            spot = np.minimum(np.searchsorted(self.terms, key), len(self.terms) - 1)
-            common = np.where(self.terms[spot] == key, self.gains[spot], 0).sum(1)
-            for i, j in zip(window[common >= COMMON], passage[common >= COMMON], strict=True):
-                yield int(text[part[i]]), int(start[part[i]]), int(self.owner[j])
+        latent = np.vstack([self.latent, np.zeros((1, self.latent.shape[1]), np.float32)])
+        met = np.concatenate([[0], np.cumsum(np.where(known, self.post[spot + 1] - self.post[spot], 0))])[at]
+        cuts = np.flatnonzero(np.diff(met[:-1] // MET, prepend=-1))
+        for low, high in zip(cuts, [*cuts[1:], len(at) - 1], strict=True):
+            text, start, item = self._able(row, at, low, high)
+            for part in np.array_split(np.arange(len(text)), len(text) // 4096 + 1):
+                place = start[part][:, None] + np.arange(WINDOW)
+                place = np.where(place < at[text[part] + 1][:, None], place, len(words))
+                vector = latent[row[place]].sum(1)
+                vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
+                if len(part):
+                    likeness = np.maximum.reduceat(vector @ self.passages.T, self.first, axis=1)
+                    part = part[likeness[np.arange(len(part)), item[part]] >= NEAR]
+                yield from zip(text[part].tolist(), start[part].tolist(), item[part].tolist(), strict=True)
+
+    def _able(self, row: np.ndarray, at: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for texts ``low`` to ``high``, told by the number of indexed words alone."""
+        place = np.arange(at[low], at[high])
+        place = place[row[place] < len(self.words)]
+        begin = self.post[row[place]]
+        times = self.post[row[place] + 1] - begin
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        item, place = self.posted[np.repeat(begin, times) + nth], np.repeat(place, times)
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], place[order]
+        # From each word on, the place where enough of the item's words are together.
+        last = np.arange(len(item)) + self.least[item] - 1
+        here = np.flatnonzero(last < len(item))
+        here = here[item[last[here]] == item[here]]
+        item, place, last = item[here], place[here], place[last[here]]
+        text = np.searchsorted(at, place, "right") - 1
+        size = self.sizes[item]
+        fits = (last < at[text + 1]) & (last - place < WINDOW + 2 * size)
+        item, place, last, text, size = item[fits], place[fits], last[fits], text[fits], size[fits]
+        # Windows with all of these words at most an item's length away.
+        length = at[text + 1] - at[text]
+        top = np.maximum(-(-(length - WINDOW) // STEP), 0)
+        from_ = np.minimum(np.maximum(-(-(last - at[text] - WINDOW - size + 1) // STEP), 0), top)
+        to = np.minimum((place - at[text] + size) // STEP + 1, top)
+        times = np.maximum(to - from_ + 1, 0)
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        text, item, length = np.repeat(text, times), np.repeat(item, times), np.repeat(length, times)
+        start = at[text] + np.maximum(np.minimum((np.repeat(from_, times) + nth) * STEP, length - WINDOW), 0)
+        _, one = np.unique(start * len(self.items) + item, return_index=True)
+        return text[one], start[one], item[one]
 
     def found(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, float, bool]]:
         """``(text, item, overlap, answer seen)`` of all items that a text contains."""
@@ -117,6 +141,22 @@ class Benchmark:
             yield text, i, overlap, answer
 
 
+def _indexed(items: list[np.ndarray], words: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``least``, ``posted`` and ``post`` of a benchmark. A text that holds ``need`` words of an
+    item lacks the others only, so it has ``least`` at least of any ``size - need + least``."""
+    least, places, owner = [], [], []
+    for i, item in enumerate(items):
+        need = math.ceil(LIKELY * len(item))
+        least.append((need + 1) // 2)
+        place = np.searchsorted(words, item)
+        place = np.unique(place[np.argsort(-weight[place], kind="stable")][:len(item) - need + least[-1]])
+        places.append(place)
+        owner.append(np.full(len(place), i))
+    place = np.concatenate(places)
+    return (np.array(least), np.concatenate(owner)[np.argsort(place, kind="stable")],
+            np.concatenate([[0], np.cumsum(np.bincount(place, minlength=len(words)))]))
+
+
 def _word_counts(documents: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
     """How often the documents use each of the sorted ``words``, and all their words' number."""
     shared = documents.sparkSession.sparkContext.broadcast(words)
@@ -187,11 +227,8 @@ def _prepare(documents: DataFrame, benchmark: DataFrame) -> Benchmark | None:
     rows_, owner = _vectors(items, words, weight)
     passages = rows_ @ latent
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-    passage, word = np.nonzero(rows_)
-    gains = rows_[passage, word] * weight[word]
-    return Benchmark(table["item_id"].combine_chunks().take(pa.array(use)), items, answers, words, weight, float(np.log(total + 2)),
-                     latent * weight[:, None], passages, owner, passage * (len(words) + 1) + word,
-                     gains / np.bincount(passage, gains)[passage])
+    return Benchmark(table["item_id"].combine_chunks().take(pa.array(use)), items, np.array([len(x) for x in items]), answers, words,
+                     latent * weight[:, None], passages, np.searchsorted(owner, np.arange(len(items))), *_indexed(items, words, weight))
 
 
 def _blocks(documents: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
