@@ -3,11 +3,11 @@
 The element trees of all pages of a host are merged: elements with the same path of tags
 and classes are one node. A node is important if what it holds varies over the host's pages:
 the entropy of its texts (content) and that of the order of elements around them
-(presentation). Menus and notices repeat and score low; articles differ. Where an element's
-tag or class tells what it is for, that settles the matter: an ``article`` or ``main`` keeps
-its blocks, whatever repeats in them, and a ``nav`` or a ``comments`` box goes. On a page
-with an article, nothing outside it belongs to the main text. On others, branches of low
-importance are removed; if none would stay, all do.
+(presentation). Menus and notices repeat and score low; articles differ. What an element's
+tag and class tell of its purpose sets how important its node must be to stay: little in an
+``article`` or ``main``, more outside of one, most where a class names a part of the layout.
+Comments and adverts differ from page to page too, so no importance speaks for them. If no
+block of a page would stay, those of important nodes do, or else all.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.texts import pieces, strings, stored
 
-LEAST_IMPORTANCE = 0.3
+# Least importance of a block by what is known of its purpose.
+IN_MAIN, PLAIN, BESIDE_MAIN, LAYOUT, NEVER = 0.0, 0.3, 2.0, 0.9, 2.0
+UNKNOWN = 0.5  # importance of a node that too few pages have
 MIN_PAGES = 3
 
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -37,30 +39,34 @@ _DROPPED = {"head", "script", "style", "noscript", "template", "nav", "footer",
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
               "option": {"option"}}
 _SCOPES = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
-_NOISE = re.compile(r"(ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|header|login|"
-                    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|promoted|related|respond|search|share|sharing|"
-                    r"sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)")
+_LAYOUT = re.compile(r"(banner|breadcrumbs?|consent|cookies?|disclaimer|footer|header|login|masthead|menu|modal|nav|navbar|navigation|notices?|"
+                     r"pagination|popup|search|share|sharing|sidebar|social|toolbar|widget)")
+_OTHER_TEXT = re.compile(r"(ad|ads|advert|adverts|advertisement|comments?|disqus|newsletter|promo|promoted|related|respond|sponsor|sponsored|subscribe)")
 _MAIN = {"article", "main"}
 
 
-def _role(tag: str, attributes: dict[str, str | None], in_main: bool) -> bool | None:
-    """False: the element is no main text; True: it is; None: nothing tells."""
+def _need(tag: str, attributes: dict[str, str | None], around: float) -> float | None:
+    """Least importance of the element's blocks, given that of the element around it; None: it has no main text."""
+    if tag in _DROPPED or tag == "header" and around != IN_MAIN or "hidden" in attributes:
+        return None
     names = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", " ".join(filter(None, (
         attributes.get("class"), attributes.get("id"), attributes.get("role"))))).lower())
-    if tag in _DROPPED or tag == "header" and not in_main or "hidden" in attributes:
-        return False
-    if tag not in ("html", "body") and any(_NOISE.fullmatch(x) for x in names):
-        return False
-    return True if tag in _MAIN or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody" else None
+    if tag not in ("html", "body") and any(_OTHER_TEXT.fullmatch(x) for x in names):
+        return NEVER
+    if tag in _MAIN or attributes.get("role") == "main" or attributes.get("itemprop") == "articleBody":
+        return IN_MAIN
+    if tag not in ("html", "body") and any(_LAYOUT.fullmatch(x) for x in names):
+        return max(around, LAYOUT)
+    return around
 
 
 class _Page(HTMLParser):
-    """Collects ``(path, order, main, text)`` of the blocks that no element's purpose rules out."""
+    """Collects ``(path, order, need, text)`` of the blocks that no element's tag rules out."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str, bool | None]] = [("", "", None)]  # tag, path, role with that of the elements around
-        self.blocks: list[tuple[str, str, bool, str]] = []
+        self.stack: list[tuple[str, str, float | None]] = [("", "", PLAIN)]  # tag, path, least importance
+        self.blocks: list[tuple[str, str, float, str]] = []
         self.before = ""
         self.parts: list[str] = []
         self.feed(html)
@@ -70,9 +76,9 @@ class _Page(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
-        tag, path, role = next(x for x in reversed(self.stack) if x[0] not in _INLINE)
-        if text and role is not False:
-            self.blocks.append((path, self.before, role is True, text))
+        tag, path, need = next(x for x in reversed(self.stack) if x[0] not in _INLINE)
+        if text and need is not None:
+            self.blocks.append((path, self.before, need, text))
         self.before = tag
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -91,11 +97,10 @@ class _Page(HTMLParser):
         if tag == "hr":
             return
         attributes = dict(attrs)
-        role = self.stack[-1][2]
-        if role is not False:
-            told = _role(tag, attributes, role is True)
-            role = role if told is None else told
-        self.stack.append((tag, f"{self.stack[-1][1]}/{tag}.{attributes.get('class') or ''}" if tag not in _INLINE else self.stack[-1][1], role))
+        need = self.stack[-1][2]
+        if need is not None:
+            need = _need(tag, attributes, need)
+        self.stack.append((tag, f"{self.stack[-1][1]}/{tag}.{attributes.get('class') or ''}" if tag not in _INLINE else self.stack[-1][1], need))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -108,7 +113,7 @@ class _Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.stack[-1][2] is not False:
+        if self.stack[-1][2] is not None:
             self.parts.append(data)
 
 
@@ -123,16 +128,15 @@ def _hash(text: str) -> int:
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 40
-    kind = pa.list_(pa.struct([("node", pa.int64()), ("style", pa.int64()), ("main", pa.bool_()), ("text", pa.string())]))
+    kind = pa.list_(pa.struct([("node", pa.int64()), ("style", pa.int64()), ("need", pa.float64()), ("text", pa.string())]))
     for batch in pieces(batches, "html"):
         pages = []
         for url, html in zip(batch["url"].to_pylist(), strings(batch, "html"), strict=True):
             host = host_of(url)
             found = _Page(html).blocks
-            if any(main for _, _, main, _ in found):
-                found = [x for x in found if x[2]]
-            pages.append([{"node": _hash(f"{host} {path}"), "style": _hash(before), "main": main, "text": text}
-                          for path, before, main, text in found])
+            plain = BESIDE_MAIN if any(need == IN_MAIN for _, _, need, _ in found) else PLAIN
+            pages.append([{"node": _hash(f"{host} {path}"), "style": _hash(before), "need": plain if need == PLAIN else need, "text": text}
+                          for path, before, need, text in found])
         yield pa.RecordBatch.from_arrays([pa.array(row + np.arange(len(pages))), batch["page_id"], batch["url"], pa.array(pages, kind)],
                                          ["row", "page_id", "url", "blocks"])
         row += len(pages)
@@ -167,19 +171,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html")
     kinds = dict(rows.dtypes)
     parsed = stored(rows.mapInArrow(_parse, f"row bigint, page_id {kinds['page_id']}, url string, "
-                                            "blocks array<struct<node bigint, style bigint, main boolean, text string>>"), "page-blocks")
+                                            "blocks array<struct<node bigint, style bigint, need double, text string>>"), "page-blocks")
     values = (parsed.select("blocks").mapInArrow(_tree, "node bigint, kind bigint, value bigint, n bigint")
               .groupBy("node", "kind", "value").agg(F.sum("n").alias("n")))
     total = F.sum("n")
     spread = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
-    importance = (values.groupBy("node", "kind").agg(F.when(total >= MIN_PAGES, spread).otherwise(1.0).alias("spread"))
+    importance = (values.groupBy("node", "kind").agg(F.when(total >= MIN_PAGES, spread).otherwise(UNKNOWN).alias("spread"))
                   .groupBy("node").agg(F.max("spread").alias("importance")))
-    # Blocks of an article stay in any case, so only the other pages need the tree.
-    doubtful = parsed.where(F.exists("blocks", lambda x: ~x["main"]))
-    low = (doubtful.select("row", F.explode(F.array_distinct(F.transform("blocks", lambda x: x["node"]))).alias("node"))
-           .join(importance.where(F.col("importance") < LEAST_IMPORTANCE), "node")
-           .groupBy("row").agg(F.collect_set("node").alias("low")))
-    kept = F.filter("blocks", lambda x: x["main"] | ~F.array_contains(F.coalesce("low", F.array().cast("array<bigint>")), x["node"]))
-    chosen = F.when(F.size(kept) > 0, kept).otherwise(F.col("blocks"))
+    low = (parsed.select("row", F.explode(F.array_distinct(F.transform("blocks", lambda x: x["node"]))).alias("node"))
+           .join(importance.where(F.col("importance") < LAYOUT), "node")
+           .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("node", "importance"))).alias("low")))
+    worth = lambda x: F.coalesce(F.try_element_at("low", x["node"]), F.lit(1.0))
+    kept = F.filter("blocks", lambda x: worth(x) >= x["need"])
+    important = F.filter("blocks", lambda x: worth(x) >= PLAIN)
+    chosen = F.when(F.size(kept) > 0, kept).when(F.size(important) > 0, important).otherwise(F.col("blocks"))
     return parsed.join(low, "row", "left").select(
         "page_id", "url", F.array_join(F.transform(chosen, lambda x: x["text"]), "\n\n").alias("text"))
