@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from parcelscope.llm.texts import pieces, strings, stored
 
 # Least importance of a block by what is known of its purpose.
-IN_MAIN, PLAIN, BESIDE_MAIN, LAYOUT, NEVER = 0.0, 0.3, 2.0, 0.9, 2.0
+IN_MAIN, PLAIN, BESIDE_MAIN, LAYOUT, NEVER = 0.1, 0.3, 0.6, 0.9, 2.0
 UNKNOWN = 0.5  # importance of a node that too few pages have
 MIN_PAGES = 3
 
