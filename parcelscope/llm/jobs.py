@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from parcelscope.llm.bpe import encode_documents, read_vocabulary
 from parcelscope.llm.decontaminate import find_leaks
+from parcelscope.llm.fill_middle import fill_in_middle, text_digests
 from parcelscope.llm.html_extract import extract_main_text
 from parcelscope.llm.language_id import fit_languages, identify_languages
 from parcelscope.llm.language_model import score_texts
+from parcelscope.llm.merkle import leaf_digest, merkle_manifest
 from parcelscope.llm.ngram_join import ngram_jaccard_groups
 from parcelscope.llm.quality import document_statistics, fit_quality, score_quality
 from parcelscope.llm.secret_scan import KINDS, scan_secrets
@@ -84,3 +86,25 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that contain items of the benchmark, with the items."""
     return find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle manifest of all documents, one tree per language, and a check of tampered rows.
+
+    About a seventh of the documents, chosen by id, are presented with one character too many
+    in ``n_chars``; ``verified`` tells whether a document's proof still leads to the root."""
+    leaf = lambda n_chars: leaf_digest(*[F.col(x) for x in ("doc_id", "source", "lang")], n_chars, F.col("text"))
+    original, changed = leaf(F.col("n_chars")), leaf(F.col("n_chars") + 1)
+    tampered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    leaves = read_table(spark, base_dir, "documents").select(
+        F.col("doc_id").alias("id"), F.col("lang").alias("tree"), original.alias("leaf"),
+        F.when(tampered, changed).otherwise(original).alias("claimed"))
+    siblings = F.transform("proof", lambda step: F.substring(step, 2, 64))
+    return merkle_manifest(leaves).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def fill_in_middle_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of the new and the restored text."""
+    return text_digests(fill_in_middle(read_table(spark, base_dir, "documents")))
