@@ -18,6 +18,7 @@ from parcelscope.llm.ngram_join import ngram_jaccard_groups
 from parcelscope.llm.quality import document_statistics, fit_quality, score_quality
 from parcelscope.llm.secret_scan import KINDS, scan_secrets
 from parcelscope.llm.texts import fold
+from parcelscope.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from parcelscope.sources.tables import read_table
 
 
@@ -108,3 +109,12 @@ def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def fill_in_middle_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's fill-in-the-middle form, with digests of the new and the restored text."""
     return text_digests(fill_in_middle(read_table(spark, base_dir, "documents")))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, base_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = fit_toxicity(labelled_sample(documents, read_table(spark, base_dir, "labels").where(~held_out)))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
