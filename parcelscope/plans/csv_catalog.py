@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.catalog import CONTRACTS
+from parcelscope.operators.frames import stored
+from parcelscope.settings import exists, rename
 from parcelscope.sources.csv import (
     EmptyInputError, column_types, read_csv_table, typed_columns)
 from parcelscope.sources.tables import read_table, table_path
@@ -19,16 +22,22 @@ def import_csv_catalog(spark: SparkSession, csv_dir: str, out_dir: str) -> DataF
     The result is a catalogue folder that every job of the library reads. Columns get the
     types of the table's contract; times stay text, as the exports hold them. A missing
     file, a file without a header, a missing column, a row whose fields don't fit the header
-    and a value that doesn't fit its column's type all fail the import. Tables that were
-    written before the failure stay. Returns :func:`catalog_columns` of what was written.
+    and a value that doesn't fit its column's type all fail the import. All tables are
+    written beside ``out_dir`` first, so a failed import leaves no catalogue and can be repeated;
+    an ``out_dir`` that exists already is refused. Returns :func:`catalog_columns` of what was written.
     """
+    out_dir = out_dir.rstrip("/")
+    if exists(spark, out_dir):
+        raise FileExistsError(f"{out_dir} exists already")
+    staged = f"{out_dir}.import-{uuid.uuid4().hex[:12]}"
     for name, contract in CONTRACTS.items():
         types = {field.name: field.dtype for field in contract.fields}
         path = f"{csv_dir.rstrip('/')}/{name}.csv"
-        text = read_csv_table(spark, path, multiline=True)
+        text = read_csv_table(spark, path)
         if missing := [column for column in types if column not in text.columns]:
             raise EmptyInputError(f"{path} lacks header columns {missing}")
-        typed_columns(text, types).write.parquet(table_path(out_dir, name))
+        typed_columns(text, types).write.parquet(table_path(staged, name))
+    rename(spark, staged, out_dir)
     return catalog_columns(spark, out_dir)
 
 
@@ -51,11 +60,15 @@ def _column_totals(table: str, frame: DataFrame) -> DataFrame:
     return frame.agg(F.array(*[totals(*column) for column in frame.dtypes]).alias("columns")).select(F.inline("columns"))
 
 
-def infer_csv_types(spark: SparkSession, csv_dir: str, names=tuple(CONTRACTS)) -> DataFrame:
-    """The type of every column of ``<csv_dir>/<name>.csv``, found from all its values.
-
-    :func:`parcelscope.sources.csv.read_csv_inferred` reads one file with these types."""
-    return reduce(DataFrame.unionByName, [
-        column_types(read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", multiline=True))
-        .select(F.lit(name).alias("table_name"), "column_name", "position", "data_type", "nulls")
-        for name in names])
+def read_csv_exports(spark: SparkSession, csv_dir: str, names=tuple(CONTRACTS)) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Read ``<csv_dir>/<name>.csv`` without contracts: the tables with the types found from
+    all their values, and one row ``(table_name, column_name, position, data_type, nulls)`` for
+    each column."""
+    text = {name: read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv") for name in names}
+    found = stored(reduce(DataFrame.unionByName, [
+        column_types(frame).select(F.lit(name).alias("table_name"), "column_name", "position", "data_type", "nulls")
+        for name, frame in text.items()]), "csv_types")
+    types: dict[str, dict[str, str]] = {name: {} for name in names}
+    for row in found.collect():
+        types[row["table_name"]][row["column_name"]] = row["data_type"]
+    return {name: typed_columns(frame, types[name]) for name, frame in text.items()}, found

@@ -70,6 +70,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(target) and fs.getFileStatus(target).isFile()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, target = _located(spark, path)
+    return fs.exists(target)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system; the new path must be free."""
+    fs, target = _located(spark, path)
+    if exists(spark, new_path) or not fs.rename(target, _located(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def parent_exists(spark: SparkSession, path: str) -> bool:
     """Whether the folder that is to hold ``path`` exists."""
     fs, target = _located(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,24 +33,37 @@ class MissingOutputDirError(OSError):
     """The folder that should hold an output does not exist."""
 
 
+# What an empty text in quotes is read as, to tell it from a missing value.
+_EMPTY = "\ue000empty"
+
+
+def fields_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some field of a CSV file or folder may hold a line break.
+
+    The line on which such a field opens has an odd number of quotes, while escaped quotes
+    come in pairs. Many tasks look for one; a file without any can be split among tasks,
+    any other is read whole by one task. A stray quote counts as a line break.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None,
-                   multiline: bool = False) -> DataFrame:
+                   multiline: bool | None = None) -> DataFrame:
     """Read a headed CSV by column name.
 
     Every column is read as text, the null tokens become null, and when ``schema`` is
     given each of its columns present in the file is cast by *name* (Spark would bind a
     read schema by position).  A missing path, an empty file or a file without a header
-    line raises.  ``multiline`` allows quoted line breaks (such files cannot be split).
+    line raises.  ``multiline`` allows quoted line breaks; such files cannot be split among
+    tasks, so by default they are looked for first (:func:`fields_span_lines`).
     """
+    if multiline is None:
+        multiline = _existing(path, lambda: fields_span_lines(spark, path))
     reader = (spark.read.option("header", True).option("escape", '"')
               .option("multiLine", multiline).option("mode", "FAILFAST")
               .option("inferSchema", False))
-    try:
-        raw = reader.csv(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            raise MissingInputError(path) from exc
-        raise
+    raw = _existing(path, lambda: reader.csv(path))
     if not raw.columns:
         raise EmptyInputError(f"{path} has no header line")
     cleaned = raw.select([
@@ -65,6 +79,16 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = N
     return cleaned.select(typed)
 
 
+def _existing(path: str, read):
+    """What ``read()`` returns; a missing ``path`` raises :class:`MissingInputError`."""
+    try:
+        return read()
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            raise MissingInputError(path) from exc
+        raise
+
+
 def _number(value: Column, data_type: str) -> Column:
     """The value as ``bigint`` or ``double``; null where the text is no such number."""
     return F.when(value.rlike(NUMBER_PATTERNS[data_type]), value.try_cast(data_type))
@@ -105,7 +129,7 @@ def column_types(text: DataFrame) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV without a contract, with the types that :func:`column_types` finds."""
-    text = read_csv_table(spark, path, multiline=True)
+    text = read_csv_table(spark, path)
     return typed_columns(text, {row["column_name"]: row["data_type"] for row in column_types(text).collect()})
 
 
@@ -129,18 +153,18 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     """Read back CSV written by :func:`write_csv_table` with its known schema.
 
     Unlike :func:`read_csv_table` no null tokens apply: the writer leaves nulls empty
-    and quotes empty strings, so both come back as they were.
+    and quotes empty strings, so both come back as they were, and so do line breaks.
     """
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+    read = (spark.read.schema(schema).option("header", True).option("escape", '"')
             .option("timestampNTZFormat", CSV_TIME_FORMAT).option("mode", "FAILFAST")
-            .csv(path))
+            .option("emptyValue", _EMPTY).option("multiLine", fields_span_lines(spark, path)).csv(path))
+    return read.select([F.when(F.col(f"`{name}`") == _EMPTY, "").otherwise(F.col(f"`{name}`")).alias(name)
+                        if kind == "string" else F.col(f"`{name}`") for name, kind in read.dtypes])
 
 
 ORDER_TIME_COLUMNS = ("order_purchase_timestamp", "order_approved_at",
                       "order_delivered_carrier_date", "order_delivered_customer_date",
                       "order_estimated_delivery_date")
-# Tables whose free text may hold quoted line breaks; only these are read whole-file.
-MULTILINE_TABLES = ("order_reviews",)
 
 
 def _require_header(df: DataFrame, path: str, required=()) -> DataFrame:
@@ -175,5 +199,4 @@ def load_order_tables(spark: SparkSession, orders_path: str, items_path: str,
 
 def read_csv_catalog(spark: SparkSession, csv_dir: str, names) -> dict[str, DataFrame]:
     """Raw text layer: ``<csv_dir>/<name>.csv`` for each table, every column as text."""
-    return {n: read_csv_table(spark, f"{csv_dir.rstrip('/')}/{n}.csv",
-                              multiline=n in MULTILINE_TABLES) for n in names}
+    return {n: read_csv_table(spark, f"{csv_dir.rstrip('/')}/{n}.csv") for n in names}

@@ -7,8 +7,8 @@ import pytest
 
 from parcelscope.catalog import CONTRACTS
 from parcelscope.plans import late_delivery
-from parcelscope.plans.csv_catalog import import_csv_catalog
-from parcelscope.sources.csv import EmptyInputError, column_types, read_csv_inferred
+from parcelscope.plans.csv_catalog import import_csv_catalog, read_csv_exports
+from parcelscope.sources.csv import EmptyInputError, column_types, read_csv_inferred, write_csv_table
 from parcelscope.sources.tables import MissingInputError, read_table
 
 # Made-up rows; tables that are not named hold only their header.
@@ -55,6 +55,30 @@ def test_malformed_exports_fail(spark, text, error):
         import_csv_catalog(spark, _exports(order_items=text), os.path.join(tempfile.mkdtemp(), "catalogue"))
 
 
+def test_a_failed_import_can_be_repeated(spark):
+    out = os.path.join(tempfile.mkdtemp(), "catalogue")
+    with pytest.raises(MissingInputError):
+        import_csv_catalog(spark, _exports(sellers=None), out)
+    assert not os.path.exists(out)
+    import_csv_catalog(spark, _exports(), out)
+    with pytest.raises(FileExistsError):
+        import_csv_catalog(spark, _exports(), out)
+
+
+def test_exports_read_without_contracts_equal_the_tables(spark, sf0001):
+    folder = tempfile.mkdtemp()
+    names = ("order_reviews", "products", "sellers")
+    for name in names:
+        write_csv_table(read_table(spark, sf0001, name), f"{folder}/{name}.csv")
+    tables, types = read_csv_exports(spark, folder, names)
+    assert types.count() == sum(len(x.columns) for x in tables.values())
+    for name in names:
+        given = read_table(spark, sf0001, name)
+        assert tables[name].columns == given.columns
+        # Whole numbers that are sometimes missing are read as decimal numbers.
+        assert tables[name].exceptAll(given).isEmpty() and given.exceptAll(tables[name]).isEmpty()
+
+
 def test_types_follow_all_values(spark):
     rows = [("007", "1", "1", "9223372036854775808", None, " 1"), ("-5", "2.5e-3", None, "1", None, "1"),
             ("+1", ".5", "3", "1", None, "1")]

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from parcelscope.sources.csv import (
-    EmptyInputError, MissingOutputDirError, read_csv_table, read_written_csv, write_csv_table)
+    EmptyInputError, MissingOutputDirError, fields_span_lines, read_csv_table, read_written_csv, write_csv_table)
 from parcelscope.sources.tables import MissingInputError, read_table
 
 ORDERS_HEADER = ("order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
@@ -65,13 +65,30 @@ def test_extra_field_raises_at_action(spark):
         read_csv_table(spark, p).collect()
 
 
-def test_save_round_trip_keeps_blanks(spark):
+def test_save_round_trip_keeps_blanks_and_line_breaks(spark):
     d = tempfile.mkdtemp()
-    df = spark.createDataFrame([(1, "x"), (2, "  y  ")], "a bigint, b string")
+    texts = ["x", "  y  ", "", None, "two\nlines", "\r\n", 'a "b"\n\n,c', '"', "end\r"]
+    df = spark.createDataFrame(list(enumerate(texts)), "a bigint, b string").coalesce(2)
     out = os.path.join(d, "out")
     write_csv_table(df, out)
     back = read_written_csv(spark, out, df.schema)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert sorted(back.collect()) == df.collect()
+
+
+def test_large_files_without_line_breaks_in_fields_are_split(spark):
+    d = tempfile.mkdtemp()
+    lines = "".join(f'{i},"a ""quoted"" text, {i}"\n' for i in range(20_000))
+    plain = _write(os.path.join(d, "plain.csv"), "n,text\n" + lines)
+    broken = _write(os.path.join(d, "broken.csv"), "n,text\n" + lines + '20000,"two\nlines"\n')
+    assert (fields_span_lines(spark, plain), fields_span_lines(spark, broken)) == (False, True)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert read_csv_table(spark, plain).rdd.getNumPartitions() > 3
+        assert read_csv_table(spark, plain).count() == 20_000
+        assert read_csv_table(spark, broken).where("text = 'two\nlines'").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_save_into_missing_folder_raises(spark):
