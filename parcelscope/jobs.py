@@ -1,7 +1,7 @@
 """Every job of the library by name: ``JOBS[name](spark, base_dir) -> DataFrame``."""
 
 from parcelscope.plans import (
-    audit, datasets, late_delivery, order_checks, order_features, quality, streams)
+    audit, datasets, late_delivery, order_checks, order_features, quality, risk, streams)
 from parcelscope.plans import model as modelling
 
 JOBS = {
@@ -85,4 +85,6 @@ JOBS = {
         "orders_from_change_feed": streams.orders_from_change_feed,
         "late_delivery_model_training": modelling.late_delivery_model_training,
         "late_risk_scoring": modelling.late_risk_scoring,
+        "late_risk_factors": risk.late_risk_factors,
+        "late_intervention_plan": risk.late_intervention_plan,
 }

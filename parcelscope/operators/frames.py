@@ -63,3 +63,37 @@ def global_rank(df: DataFrame, order_cols, name: str = "rank", partitions: int |
     return (placed.join(F.broadcast(offsets), "__pid")
             .withColumn(name, (F.col("__off") + F.col("__idx") + 1).cast("bigint"))
             .drop("__pid", "__idx", "__off"))
+
+
+#: Rows of a table that is broadcast at most; a larger one is joined by a shuffle.
+BROADCAST_ROWS = 100_000
+
+
+def small(frame: DataFrame) -> DataFrame:
+    """A stored frame, marked for broadcast if it has few rows."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
+def group_rank(rows: DataFrame, group: str, order_cols, name: str = "rank") -> DataFrame:
+    """Add each row's 1-based rank within its ``group`` in ``order_cols`` order.
+
+    Rows are sorted in ranges of group and order, so a group of any size spreads over many
+    tasks; a window over the group would sort it in one.  Give a unique tie-breaker in
+    ``order_cols`` for a deterministic result.  Null is a group too.
+    """
+    from pyspark.sql import Window
+
+    from parcelscope.settings import shuffle_partitions
+
+    placed = stored(rows.repartitionByRange(shuffle_partitions(rows.sparkSession), group, *order_cols)
+                    .sortWithinPartitions(group, *order_cols)
+                    .withColumn("__part", F.spark_partition_id())
+                    .withColumn("__row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))),
+                    "ranked")
+    runs = placed.groupBy("__part", group).agg(F.min("__row").alias("first"), F.count("*").alias("rows"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("rows").over(before), F.lit(0)) - F.col("first") + 1
+    shifts = small(stored(runs.select(F.col("__part").alias("__of_part"), F.col(group).alias("__of_group"),
+                                      shift.alias("__shift")), "shifts"))
+    same = (F.col("__part") == F.col("__of_part")) & F.col(group).eqNullSafe(F.col("__of_group"))
+    return placed.join(shifts, same).select(*rows.columns, (F.col("__row") + F.col("__shift")).alias(name))
