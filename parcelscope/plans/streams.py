@@ -54,7 +54,7 @@ def stream_late_rate_by_month(spark: SparkSession, base_dir: str, work_dir: str
     work, ckpt = _dirs(spark, "late_rate_by_month", work_dir)
     agg = J.late_rate_by_month_counts(table_stream(spark, base_dir, ORDERS, max_files_per_trigger))
     _run(J.start_complete_aggregate(agg, f"{work}/result", ckpt))
-    res = spark.read.parquet(f"{work}/result")
+    res = J.latest_result(spark, f"{work}/result")
     return J.with_late_pct(res).select("purchase_month", "orders", "late", "late_pct").orderBy(
         "purchase_month")
 
@@ -65,7 +65,7 @@ def stream_daily_deliveries(spark: SparkSession, base_dir: str, work_dir: str |
     work, ckpt = _dirs(spark, "daily_deliveries", work_dir)
     agg = J.daily_delivery_counts(table_stream(spark, base_dir, ORDERS, max_files_per_trigger))
     _run(J.start_complete_aggregate(agg, f"{work}/result", ckpt))
-    res = spark.read.parquet(f"{work}/result")
+    res = J.latest_result(spark, f"{work}/result")
     return res.select("delivery_day", "delivered", F.col("late").cast("bigint").alias("late")
                       ).orderBy("delivery_day")
 
@@ -77,7 +77,7 @@ def stream_review_scores_by_day(spark: SparkSession, base_dir: str, work_dir: st
     reviews = table_stream(spark, base_dir, ORDER_REVIEWS, max_files_per_trigger)
     agg = J.review_scores_by_day_counts(reviews)
     _run(J.start_complete_aggregate(agg, f"{work}/result", ckpt))
-    res = spark.read.parquet(f"{work}/result")
+    res = J.latest_result(spark, f"{work}/result")
     return res.select("creation_day", "reviews",
                       (F.col("score_sum") / F.col("reviews")).alias("mean_score"),
                       F.col("low_reviews").cast("bigint").alias("low_reviews")).orderBy("creation_day")
@@ -92,7 +92,7 @@ def stream_late_rate_by_state(spark: SparkSession, base_dir: str, work_dir: str
     orders = table_stream(spark, base_dir, ORDERS, max_files_per_trigger)
     agg = J.late_rate_by_state_counts(orders, customers)
     _run(J.start_complete_aggregate(agg, f"{work}/result", ckpt))
-    res = J.with_late_pct(spark.read.parquet(f"{work}/result"))
+    res = J.with_late_pct(J.latest_result(spark, f"{work}/result"))
     return (res.where(F.col("orders") >= min_orders)
             .orderBy(F.desc(F.col("late") / F.col("orders")), "customer_state")
             .select("customer_state", "orders", "late", "late_pct"))

@@ -88,6 +88,20 @@ def parent_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(fs.makeQualified(target).getParent())
 
 
+def written_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark has written completely."""
+    fs, target = _located(spark, path)
+    inside = fs.listStatus(target) if fs.exists(target) else []
+    done = lambda folder: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+    return [x.getPath().getName() for x in inside if x.isDirectory() and done(x.getPath())]
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds; only for what the caller wrote in the same run."""
+    fs, target = _located(spark, path)
+    fs.delete(target, True)
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder, and the folders above it, where Spark would write it."""
     fs, target = _located(spark, path)

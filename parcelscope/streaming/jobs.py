@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from parcelscope.functions.numbers import round_half_even
 from parcelscope.functions.times import parse_time
 from parcelscope.operators import orders as O
+from parcelscope.settings import remove_dir, written_dirs
+from parcelscope.sources.tables import MissingInputError
 from parcelscope.streaming import logtables as T
 from parcelscope.streaming.sources import read_or_none
 
@@ -49,35 +51,43 @@ def order_rule_reasons(df: DataFrame) -> DataFrame:
         F.when(ts_bad, F.lit("timestamp")))))
 
 
+def with_ids_seen(orders_stream: DataFrame) -> DataFrame:
+    """The stream's rows, and for each order id in a micro-batch one more row with ``_seen``:
+    how many rows of the whole stream had it so far.
+
+    The count is kept in Spark's state store, some bytes for each id, so a micro-batch only
+    touches the state of its own ids.
+    """
+    seen = orders_stream.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("_seen"))
+    return orders_stream.select(*O.ORDER_COLUMNS, "_position").unionByName(seen, allowMissingColumns=True)
+
+
 def quarantine_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Split one micro-batch into clean rows and quarantined rows with reasons.
+    """Split one micro-batch of :func:`with_ids_seen` into clean rows and quarantined rows with reasons.
 
     ``repeated`` marks a row whose order id appeared earlier in the stream: in an
-    earlier batch (any row already written, clean or quarantined) or earlier in this
-    batch (file time, path and row index order).  Per-id minima are partial
+    earlier batch (the stream has seen it more often than this batch holds it) or earlier
+    in this batch (file time, path and row index order).  Per-id minima are partial
     aggregates, so a hot id is cheap.  Both outcomes are written in one job: the
     clean table is ``out_dir/outcome=clean`` and the quarantine table
     ``out_dir/outcome=quarantine``, each partitioned by ``batch_id``.
     """
-    spark = batch.sparkSession
-    batch = order_rule_reasons(batch)
-    firsts = (batch.where(F.col("order_id").isNotNull()).groupBy("order_id")
-              .agg(F.min("_position").alias("_first")))
-    written = read_or_none(spark, out_dir)
-    if written is not None:
-        earlier = (written.where(F.col("batch_id") < F.lit(batch_id))
-                   .where(F.col("order_id").isNotNull()).select("order_id"))
-        firsts = firsts.join(earlier, "order_id", "left_anti")
-    flagged = batch.join(firsts, "order_id", "left").withColumn(
-        "_repeated", F.col("order_id").isNotNull()
-        & (F.col("_first").isNull() | (F.col("_position") != F.col("_first"))))
-    reasons = F.array_join(F.array_sort(F.array_compact(F.concat(
-        F.col("_static"), F.array(F.when(F.col("_repeated"), F.lit("repeated")))))), ",")
-    out = flagged.select(*O.ORDER_COLUMNS, reasons.alias("reasons")).withColumn(
-        "outcome", F.when(F.col("reasons") == "", F.lit("clean")).otherwise(F.lit("quarantine")))
-    (out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "batch_id")
-     .parquet(out_dir))
+    batch = batch.persist()  # read twice, and the state is to be updated once
+    try:
+        ids = (batch.where(F.col("order_id").isNotNull()).groupBy("order_id")
+               .agg(F.min("_position").alias("_first"), F.count("_position").alias("_here"), F.max("_seen").alias("_ever")))
+        firsts = ids.select("order_id", F.when(F.col("_ever") == F.col("_here"), F.col("_first")).alias("_first"))
+        rows = order_rule_reasons(batch.where(F.col("_position").isNotNull())).join(firsts, "order_id", "left")
+        repeated = F.col("order_id").isNotNull() & ~F.col("_position").eqNullSafe(F.col("_first"))
+        reasons = F.array_join(F.array_sort(F.array_compact(F.concat(
+            F.col("_static"), F.array(F.when(repeated, F.lit("repeated")))))), ",")
+        out = rows.select(*O.ORDER_COLUMNS, reasons.alias("reasons")).withColumn(
+            "outcome", F.when(F.col("reasons") == "", F.lit("clean")).otherwise(F.lit("quarantine")))
+        (out.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "batch_id")
+         .parquet(out_dir))
+    finally:
+        batch.unpersist()
 
 
 def clean_orders(spark, out_dir: str) -> DataFrame | None:
@@ -97,23 +107,41 @@ def start_order_quarantine(orders_stream: DataFrame, out_dir: str, checkpoint: s
     """Validate streamed orders; append clean rows and failing rows with their reasons
     under ``out_dir`` (read them with :func:`clean_orders` and
     :func:`quarantined_orders`)."""
-    writer = orders_stream.writeStream.foreachBatch(
+    writer = with_ids_seen(orders_stream).writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: quarantine_batch(df, batch_id, out_dir))
     return _start(writer, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- running aggregates
 
-def _overwrite_sink(path: str):
+def _versioned_sink(path: str):
+    """Write each batch's whole result as a version of its own. Once a newer one is complete,
+    those before it that this run wrote are removed, but for the last, which may be in use."""
+    written: list[str] = []
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+        version = f"{path}/version={batch_id}"
+        df.write.mode("overwrite").parquet(version)
+        if version not in written:
+            written.append(version)
+        while len(written) > 2:
+            remove_dir(df.sparkSession, written.pop(0))
     return sink
 
 
+def latest_result(spark, path: str) -> DataFrame:
+    """The newest complete version of a running aggregate's result."""
+    versions = [int(name.removeprefix("version=")) for name in written_dirs(spark, path) if name.startswith("version=")]
+    if not versions:
+        raise MissingInputError(f"{path} holds no result yet")
+    return spark.read.parquet(f"{path}/version={max(versions)}")
+
+
 def start_complete_aggregate(agg_stream: DataFrame, result_path: str, checkpoint: str,
                              trigger: dict | None = None):
-    """Run a streaming aggregate in complete mode; each batch replaces the result table."""
-    writer = agg_stream.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(result_path))
+    """Run a streaming aggregate in complete mode; each batch writes a new version of the
+    result table (read it with :func:`latest_result`)."""
+    writer = agg_stream.writeStream.outputMode("complete").foreachBatch(_versioned_sink(result_path))
     return _start(writer, checkpoint, trigger)
 
 
@@ -146,9 +174,10 @@ REVIEW_COLUMNS = ("review_id", "order_id", "review_score", "review_comment_title
 def review_scores_by_day_counts(reviews_stream: DataFrame) -> DataFrame:
     """Running reviews, score sum and low scores per creation day, re-sent rows dropped.
 
-    De-duplication keeps one state entry per distinct review row ever seen.
+    De-duplication keeps a digest of each distinct review row ever seen.
     """
-    unique = reviews_stream.select(*REVIEW_COLUMNS).dropDuplicates(list(REVIEW_COLUMNS))
+    row = F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)
+    unique = reviews_stream.select("review_score", "review_creation_date", row.alias("row")).dropDuplicates(["row"])
     days = unique.withColumn("creation_day", F.to_date(parse_time("review_creation_date")))
     return (days.where(F.col("creation_day").isNotNull()).groupBy("creation_day")
             .agg(F.count(F.lit(1)).alias("reviews"),

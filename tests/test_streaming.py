@@ -52,6 +52,32 @@ def test_quarantine_across_batches_and_restart(spark):
     assert clean == ["o1"]
 
 
+def test_quarantine_batch_reads_nothing_that_was_written_before(spark, sf0001):
+    work = tempfile.mkdtemp()
+    src, out, ckpt = (os.path.join(work, x) for x in ("in", "out", "ckpt"))
+    orders = read_table(spark, sf0001, "shop_orders")
+    _split_to_files(orders, src, 2)
+    S._run(J.start_order_quarantine(folder_stream(spark, src, orders.schema, 1), out, ckpt))
+    # With the earlier output out of the way, the state alone tells repeated ids.
+    first = J.clean_orders(spark, out).count()
+    spark.createDataFrame(orders.limit(5).collect(), orders.schema).coalesce(1).write.mode("append").parquet(src)
+    other = os.path.join(work, "other")
+    S._run(J.start_order_quarantine(folder_stream(spark, src, orders.schema, 1), other, ckpt))
+    assert first > 5 and {r["reasons"] for r in J.quarantined_orders(spark, other).collect()} == {"repeated"}
+    assert J.quarantined_orders(spark, other).count() == 5
+
+
+def test_results_keep_the_last_complete_version(spark):
+    path = os.path.join(tempfile.mkdtemp(), "result")
+    write = J._versioned_sink(path)
+    for batch_id in (0, 1, 1, 2, 3):
+        write(spark.range(batch_id), batch_id)
+    assert J.latest_result(spark, path).count() == 3
+    assert sorted(os.listdir(path)) == ["version=2", "version=3"]
+    os.remove(os.path.join(path, "version=3", "_SUCCESS"))  # as if the last write had broken off
+    assert J.latest_result(spark, path).count() == 2
+
+
 def test_item_upsert_equals_batch_rollup_after_restart(spark, sf0001):
     work = tempfile.mkdtemp()
     src = os.path.join(work, "items")
@@ -86,7 +112,7 @@ def test_running_month_rates_count_every_file_once(spark, sf0001):
     for _ in range(2):
         agg = J.late_rate_by_month_counts(folder_stream(spark, src, orders.schema, 1))
         S._run(J.start_complete_aggregate(agg, result, ckpt))
-    got = {r["purchase_month"]: (r["orders"], r["late"]) for r in spark.read.parquet(result).collect()}
+    got = {r["purchase_month"]: (r["orders"], r["late"]) for r in J.latest_result(spark, result).collect()}
     from parcelscope.plans import late_delivery as L
     want = {r["purchase_month"]: (r["orders"], r["late"]) for r in L.late_rate_by_month(spark, sf0001).collect()}
     assert got == want
@@ -111,7 +137,7 @@ def test_review_days_drop_resent_rows_across_files(spark, sf0001):
     agg = J.review_scores_by_day_counts(folder_stream(spark, src, reviews.schema, 1))
     S._run(J.start_complete_aggregate(agg, result, ckpt))
     got = sorted((r["creation_day"], r["reviews"], r["score_sum"] / r["reviews"], r["low_reviews"])
-                 for r in spark.read.parquet(result).collect())
+                 for r in J.latest_result(spark, result).collect())
     want = sorted(tuple(r) for r in duck_for(sf0001).execute(L.STREAM_REVIEW_SCORES_BY_DAY_SQL).fetchall())
     assert [(g[0], g[1], g[3]) for g in got] == [(w[0], w[1], w[3]) for w in want]
     assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want))
@@ -130,7 +156,7 @@ def test_state_rates_over_several_files_and_a_restart(spark, sf0001):
     for _ in range(2):
         agg = J.late_rate_by_state_counts(folder_stream(spark, src, orders.schema, 1), customers)
         S._run(J.start_complete_aggregate(agg, result, ckpt))
-    got = {r["customer_state"]: (r["orders"], r["late"]) for r in spark.read.parquet(result).collect()}
+    got = {r["customer_state"]: (r["orders"], r["late"]) for r in J.latest_result(spark, result).collect()}
     sql = L.STREAM_LATE_RATE_BY_STATE_SQL.replace("WHERE orders >= 100", "WHERE orders >= 1")
     want = {r[0]: (r[1], r[2]) for r in duck_for(sf0001).execute(sql).fetchall()}
     assert got == want
