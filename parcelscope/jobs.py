@@ -1,7 +1,7 @@
 """Every job of the library by name: ``JOBS[name](spark, base_dir) -> DataFrame``."""
 
 from parcelscope.plans import (
-    audit, datasets, late_delivery, order_checks, order_features, quality, risk, streams)
+    audit, datasets, late_delivery, order_checks, order_features, quality, risk, streams, trends)
 from parcelscope.plans import model as modelling
 
 JOBS = {
@@ -87,4 +87,7 @@ JOBS = {
         "late_risk_scoring": modelling.late_risk_scoring,
         "late_risk_factors": risk.late_risk_factors,
         "late_intervention_plan": risk.late_intervention_plan,
+        "delivery_time_curves": trends.delivery_time_curves,
+        "late_rate_change_points": trends.late_rate_change_points,
+        "late_risk_by_zip_prefix": trends.late_risk_by_zip_prefix,
 }
