@@ -23,9 +23,8 @@ from parcelscope.sources.tables import read_table
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Documents in groups of at least 90 % common three-word shingles."""
-    return ngram_jaccard_groups(read_table(spark, base_dir, "documents"), gram=3, percent=90).select(
-        "doc_id", "n_shingles", "component_id")
+    """Documents in groups of at least 90 % common three-word shingles, with the links of each."""
+    return ngram_jaccard_groups(read_table(spark, base_dir, "documents"), gram=3, percent=90)
 
 
 def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

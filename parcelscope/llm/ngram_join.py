@@ -14,7 +14,8 @@ by their segments, by size band:
 Documents with equal sets are one node from the start. Sets that meet in a segment are
 first compared by parity sketches, which never overstate a difference; what remains forms
 coarse groups that hold every link. Each group is then verified on the n-grams themselves,
-in blocks of bounded size. Tasks hand on the links that join something new, never all pairs.
+in blocks of bounded size. Tasks count all links, but hand on only those that join something
+new, never all pairs.
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ from pyspark.sql import functions as F
 from parcelscope.llm.components import connected_components
 from parcelscope.llm.texts import (mix, pieces, raw_bytes, shingle_hashes, sorted_groups,
                                    stored, word_hashes)
+from parcelscope.operators.frames import small
 from parcelscope.settings import shuffle_partitions
 
 BAND_RATIO = 1.35
 BLOCK_ROWS = 1024
+GRAMS_AT_ONCE = 2_000_000  # n-grams of a block that are compared in one step
+COLUMNS = 4096
 LEAST_BITS = 512
 
 
@@ -143,9 +147,9 @@ def _index(documents: int, gram: int, percent: int):
                 if len(seen) < 1_000_000:  # copies met again in a task need no second entry
                     seen.add(node)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch["doc_id"], batch["row"], pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "node", "n_shingles", "keys", "sketch"])
+                ["doc_id", "row", "node", "n_shingles", "keys", "sketch"])
 
     return run
 
@@ -193,13 +197,11 @@ def _forest(n: int, closer, linked) -> list[tuple[int, int]]:
     return found
 
 
-def _close(sizes: np.ndarray, sketches: list[bytes], percent: int, block: np.ndarray | None = None):
+def _close(sizes: np.ndarray, sketches: list[bytes], percent: int):
     """Whether sizes and sketches leave a link possible."""
     widths, folded = _folded(sketches)
 
     def closer(i: int, rest: np.ndarray) -> np.ndarray:
-        if block is not None and len(rest):
-            rest = rest[block[rest] != block[i]]
         low, high = np.minimum(sizes[i], sizes[rest]), np.maximum(sizes[i], sizes[rest])
         rest = rest[100 * low >= percent * high]
         width = np.minimum(widths[i], widths[rest])
@@ -213,9 +215,31 @@ def _close(sizes: np.ndarray, sketches: list[bytes], percent: int, block: np.nda
     return closer
 
 
-def _links(nodes: np.ndarray, found: list[tuple[int, int]]) -> pa.RecordBatch:
-    ends = np.array(found, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(nodes[ends[:, 0]]), pa.array(nodes[ends[:, 1]])], ["a", "b"])
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sorted sets have in common.
+
+    The universe is taken in ranges of hashes. In each, elements of several sets are columns of a
+    0/1 matrix whose product with itself counts the meetings."""
+    n, total = len(sets), sum(map(len, sets))
+    common = np.zeros((n, n), np.float32)
+    edges = np.linspace(0, 2.0**64, total // GRAMS_AT_ONCE + 2)[1:-1].astype(np.uint64)
+    cuts = np.array([[0, *np.searchsorted(x, edges), len(x)] for x in sets])
+    for k in range(len(edges) + 1):
+        parts = [x[a:b] for x, a, b in zip(sets, cuts[:, k], cuts[:, k + 1], strict=True)]
+        grams, owner = np.concatenate(parts), np.repeat(np.arange(n), [len(x) for x in parts])
+        order = np.argsort(grams, kind="stable")
+        grams, owner = grams[order], owner[order]
+        column = np.cumsum(np.r_[True, grams[1:] != grams[:-1]][:len(grams)]) - 1
+        held = np.bincount(column)
+        common += np.count_nonzero(held == n)
+        several = (held > 1) & (held < n)
+        owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+        for start in range(0, np.count_nonzero(several), COLUMNS):
+            here = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            matrix = np.zeros((n, COLUMNS), np.float32)
+            matrix[owner[here], column[here] - start] = 1
+            common += matrix @ matrix.T
+    return common
 
 
 def _coarse(percent: int):
@@ -225,28 +249,31 @@ def _coarse(percent: int):
             nodes = group["node"].to_numpy()
             closer = _close(group["n_shingles"].to_numpy(), group["sketch"].to_pylist(), percent)
             if found := _forest(len(nodes), closer, lambda i, j: True):
-                yield _links(nodes, found)
+                ends = nodes[np.array(found)]
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     return run
 
 
 def _verified(percent: int):
-    """Links within one block, or between two blocks, of a coarse group, on whole sets."""
+    """Links within one block, or between two blocks, of a coarse group, on whole sets: rows
+    ``(a, b)`` that join the components, and rows ``(a, null, links)`` that count for a node the
+    documents that it links to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "task"):
-            nodes = group["node"].to_numpy()
+            nodes, copies, block = (group[x].to_numpy() for x in ("node", "copies", "block"))
             sets = [np.frombuffer(x, np.uint64) for x in group["grams"].to_pylist()]
-            sizes = np.array([len(x) for x in sets], np.int64)
-            block = group["block"].to_numpy()
-            within = block.min() == block.max()
-            closer = _close(sizes, [_sketch(x) for x in sets], percent, None if within else block)
-
-            def linked(i: int, j: int, sets=sets, sizes=sizes) -> bool:
-                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                return 100 * both >= percent * (int(sizes[i] + sizes[j]) - both)
-
-            if found := _forest(len(nodes), closer, linked):
-                yield _links(nodes, found)
+            sizes, common = np.array([len(x) for x in sets], np.float64), _common(sets)
+            linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+            linked &= ~np.eye(len(nodes), dtype=bool) if block.min() == block.max() else block[:, None] != block
+            partners = linked @ copies
+            some = np.flatnonzero(partners)
+            if len(some):
+                found = _forest(len(nodes), lambda i, rest, linked=linked: rest[linked[i, rest]], lambda i, j: True)
+                first, second = np.array(found).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes[np.r_[first, some]]), pa.array([*nodes[second].tolist(), *[None] * len(some)], pa.int64()),
+                     pa.array([*[None] * len(found), *partners[some].tolist()], pa.int64())], ["a", "b", "links"])
 
     return run
 
@@ -259,7 +286,7 @@ def _members(gram: int):
             own = pa.array([_node(x) for x in sets], pa.int64())
             batch = batch.append_column("grams", pa.array([x.tobytes() for x in sets], pa.binary()))
             keep = np.asarray(own) == batch["node"].to_numpy()
-            yield batch.filter(pa.array(keep)).select(["node", "coarse", "grams"])
+            yield batch.filter(pa.array(keep)).select(["node", "coarse", "copies", "grams"])
 
     return run
 
@@ -268,16 +295,19 @@ def ngram_jaccard_groups(documents: DataFrame, gram: int = 5, percent: int = 80)
     """Group documents whose sets of ``gram``-word runs are similar, directly or in chains.
 
     Returns one row per row of ``documents (doc_id, text)``: ``doc_id``, ``n_shingles``
-    (set size), ``node`` (equal for equal sets) and ``component_id`` (smallest doc_id of the
-    group). Words are ``[^\\x20\\x09-\\x0D]+`` with A-Z lowered; a text with fewer than
+    (set size), ``component_id`` (smallest doc_id of the group) and ``n_links`` (rows that this one
+    links to directly). Words are ``[^\\x20\\x09-\\x0D]+`` with A-Z lowered; a text with fewer than
     ``gram`` words has one run of all of them. Null, empty and blank texts have an empty set
-    and stay alone. Repeated rows each keep a row. Other columns are ignored.
+    and stay alone. Repeated rows each keep a row and link to each other, and rows without a
+    doc_id are linked like any other. Other columns are ignored.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    # What a text is found again by; a node check sorts out rows that share it.
+    row = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("row")
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), row, "text")
     index = stored(rows.mapInArrow(
         _index(rows.count(), gram, percent),
-        "doc_id bigint, node bigint, n_shingles bigint, keys array<bigint>, sketch binary"), "ngram-index")
+        "doc_id bigint, row bigint, node bigint, n_shingles bigint, keys array<bigint>, sketch binary"), "ngram-index")
     parts = shuffle_partitions(spark)
 
     keys = index.where("keys is not null").select(F.explode("keys").alias("key"), "node")
@@ -289,26 +319,31 @@ def ngram_jaccard_groups(documents: DataFrame, gram: int = 5, percent: int = 80)
         shared.join(nodes, "node").repartition(parts, "key").sortWithinPartitions("key")
         .mapInArrow(_coarse(percent), "a bigint, b bigint"))
 
-    chosen = (coarse.withColumnRenamed("component", "coarse")
-              .join(index.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"))
-    members = stored(rows.join(chosen, "doc_id")
-                     .mapInArrow(_members(gram), "node bigint, coarse bigint, grams binary"), "ngram-sets")
+    equal = index.where("n_shingles > 0").groupBy("node").agg(
+        F.min("row").alias("row"), F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+    chosen = coarse.withColumnRenamed("component", "coarse").join(equal.select("node", "row", "copies"), "node")
+    members = stored(rows.join(chosen, "row").mapInArrow(_members(gram), "node bigint, coarse bigint, copies bigint, grams binary")
+                     .dropDuplicates(["node"]), "ngram-sets")
     blocks = (members.groupBy("coarse").agg(F.count("*").alias("n"))
               .select("coarse", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
     dealt = (members.join(blocks, "coarse")
              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
              .withColumn("task", F.xxhash64("coarse", F.least("block", "other"), F.greatest("block", "other"))))
-    links = (dealt.select("task", "block", "node", "grams").repartition(parts, "task")
-             .sortWithinPartitions("task", "node").mapInArrow(_verified(percent), "a bigint, b bigint"))
-
-    groups = connected_components(links)
-    named = index.select("doc_id", "node", "n_shingles").join(groups, "node", "left").withColumn(
-        "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
-    first = (named.where("component is not null").groupBy("component")
-             .agg(F.min("doc_id").alias("component_id")))
-    return (named.join(first, "component", "left")
-            .select("doc_id", "n_shingles", "node", F.coalesce("component_id", "doc_id").alias("component_id")))
+    links = stored(dealt.select("task", "block", "node", "copies", "grams").repartition(parts, "task")
+                   .sortWithinPartitions("task", "node").mapInArrow(_verified(percent), "a bigint, b bigint, links bigint"), "ngram-links")
+
+    groups = connected_components(links.where("b is not null").select("a", "b"))
+    partners = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    linked = stored(equal.join(groups, "node", "left").join(partners, "node", "left")
+                    .where("copies > 1 or component is not null")
+                    .select("node", F.coalesce("component", "node").alias("component"), "first",
+                            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "ngram-nodes")
+    first = small(stored(linked.groupBy("component").agg(F.min("first").alias("component_id")), "ngram-groups"))
+    named = small(stored(linked.join(first, "component").select("node", "component_id", "n_links"), "ngram-named"))
+    return index.join(named, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def one_of_each_group(documents: DataFrame, gram: int = 5, percent: int = 80) -> DataFrame:
