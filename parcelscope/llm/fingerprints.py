@@ -9,6 +9,7 @@ hashes of the phrase set, from which the overlap of two sets is estimated.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +49,12 @@ _SOLID = bytes.maketrans(bytes([0, 9, 10, 11, 12, 13, 32]), bytes([32, 0xF8, 0xF
 
 
 def likeness(one: str, other: str) -> float:
-    """Estimated share of common phrases in the union of two texts' phrases, 0 to 1: the
-    share of common hashes among the smallest of both. Two empty texts are alike."""
+    """Estimated share of common phrases in the union of two texts' phrases, 0 to 1: the share
+    of common hashes among the ``SIGNATURE`` smallest of both. Two empty texts are alike."""
     if one == other:
         return 1.0
     a, b = ({x[i:i + 8] for i in range(0, len(x), 8)} for x in (one, other))
-    least = sorted(a | b)[:SIGNATURE if min(len(a), len(b)) >= SIGNATURE else None]
+    least = sorted(a | b)[:SIGNATURE]
     return sum(x in a and x in b for x in least) / len(least)
 
 
@@ -67,3 +68,25 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
     rows = documents.select("doc_id", "text")
     return rows.mapInArrow(run, f"doc_id {dict(rows.dtypes)['doc_id']}, fingerprint string")
+
+
+def compare_texts(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``rows`` with fingerprints in place of texts: ``fingerprint`` for the column ``text``, and for
+    each column in ``others`` its own (``<name>_fingerprint``) and their likeness (``<name>_likeness``).
+    Null texts count as empty ones. A text met again in the next row isn't parsed again."""
+    kept = [x for x in rows.columns if x not in (text, *others)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        once = lru_cache(maxsize=len(others) + 1)(fingerprint)
+        for batch in pieces(batches, text):
+            found = [[once(x) for x in row] for row in zip(*[strings(batch, x) for x in (text, *others)], strict=True)]
+            own, *rest = zip(*found, strict=True)
+            columns = {**{x: batch[x] for x in kept}, "fingerprint": pa.array(own, pa.string())}
+            for name, prints in zip(others, rest, strict=True):
+                columns[f"{name}_fingerprint"] = pa.array(prints, pa.string())
+                columns[f"{name}_likeness"] = pa.array(map(likeness, own, prints), pa.float64())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    kinds = dict(rows.dtypes)
+    return rows.mapInArrow(run, ", ".join([*[f"{x} {kinds[x]}" for x in kept], "fingerprint string", *[
+        f"{x}_fingerprint string, {x}_likeness double" for x in others]]))
