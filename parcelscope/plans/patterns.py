@@ -1,4 +1,5 @@
-"""Structure in the raw tables: areas of dense delivery and categories that are bought together."""
+"""Structure in the raw tables: areas of dense delivery, categories that are bought together and
+columns that determine others."""
 
 from __future__ import annotations
 
@@ -6,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelscope.catalog import LAT_RANGE, LNG_RANGE
+from parcelscope.operators import dependencies
 from parcelscope.operators.baskets import frequent_sets
 from parcelscope.operators.density import density_clusters
 from parcelscope.operators.geo import PREFIX, prefix_centroids
-from parcelscope.sources.tables import GEOLOCATION, ORDER_ITEMS, PRODUCTS, read_table
+from parcelscope.sources.tables import CATALOG_TABLES, GEOLOCATION, ORDER_ITEMS, PRODUCTS, read_table
 
 AREA_KM = 10.0
 CORE_NEIGHBOURS = 5
@@ -42,3 +44,13 @@ pairs AS (SELECT a.category AS a, b.category AS b, count(*) AS orders FROM baske
   WHERE a.category < b.category GROUP BY ALL)
 SELECT a || ' + ' || b AS categories, orders, orders / n / (x.share * y.share) AS lift
 FROM pairs, total, single x, single y WHERE a = x.category AND b = y.category AND orders * 100 >= n"""
+
+
+def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of each raw table determine others, such as keys that no contract declares.
+
+    The result has a row per dependency, so it is made from what the searches return."""
+    found = [(name, ", ".join(determinant), *rest) for name in CATALOG_TABLES
+             for determinant, *rest in dependencies.column_dependencies(read_table(spark, base_dir, name))]
+    return spark.createDataFrame(found, "table_name string, determinant string, dependent string, "
+                                        "distinct_values bigint, exceptions bigint")
