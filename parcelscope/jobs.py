@@ -1,7 +1,8 @@
 """Every job of the library by name: ``JOBS[name](spark, base_dir) -> DataFrame``."""
 
 from parcelscope.plans import (
-    audit, datasets, late_delivery, order_checks, order_features, quality, risk, streams, trends)
+    audit, datasets, late_delivery, order_checks, order_features, patterns, quality, risk, streams,
+    trends)
 from parcelscope.plans import model as modelling
 
 JOBS = {
@@ -90,4 +91,8 @@ JOBS = {
         "delivery_time_curves": trends.delivery_time_curves,
         "late_rate_change_points": trends.late_rate_change_points,
         "late_risk_by_zip_prefix": trends.late_risk_by_zip_prefix,
+        "feature_associations": risk.feature_associations,
+        "delivery_areas": patterns.delivery_areas,
+        "category_baskets": patterns.category_baskets,
+        "column_dependencies": patterns.column_dependencies,
 }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelscope.functions.labels import promised_days_bin
 from parcelscope.functions.times import parse_time
 from parcelscope.operators import orders as O
+from parcelscope.operators.associations import column_associations
 from parcelscope.operators.frames import group_rank, small, stored
 from parcelscope.operators.odds import odds_ratios
 from parcelscope.plans.datasets import analysis_base_frame
@@ -44,6 +45,14 @@ def late_risk_factors(spark: SparkSession, base_dir: str) -> DataFrame:
                        RISK_NUMBERS, RISK_CATEGORIES, PENALTY)
 
 
+def feature_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly the facts known at approval go with late deliveries and with each other."""
+    _, base = analysis_base_frame(*[read_table(spark, base_dir, name) for name in (ORDERS, ORDER_ITEMS, CUSTOMERS)],
+                                  check=False)
+    return column_associations(base, [*RISK_NUMBERS, "promised_days"],
+                               ["is_late", "customer_state", "purchase_month", "purchase_weekday", "purchase_hour"])
+
+
 def chosen_orders(risks: DataFrame, late_cost: float = LATE_COST, action_cost: float = ACTION_COST,
                   daily_share: float = DAILY_SHARE) -> DataFrame:
     """Add ``expected_gain`` and ``selected`` to ``risks (order_id, approval_date, late_probability, ...)``.
