@@ -18,12 +18,12 @@ def column_dependencies(table: DataFrame, percent: int = 1) -> list[tuple[tuple[
     may be. Dependencies that already hold for a smaller set are left out. Null equals null.
 
     The search goes by the size of the determinant and only tries what a smaller one doesn't
-    decide, all candidates of one size in one job. Values are compared by 96 bits of hashes, so that
-    text isn't shuffled.
+    decide, all candidates of one size in one job. Values are compared by 64-bit hashes, so that text
+    isn't shuffled: two values of a column with a hundred million are one with a chance of 1 in 4,000.
     """
     names = table.columns
-    value = lambda c: F.struct(F.xxhash64(c.isNull(), c), F.hash(c.isNull(), c))
-    hashed = stored(table.select(F.array(*[value(F.col(f"`{c}`")) for c in names]).alias("values")), "hashed")
+    hashed = stored(table.select(F.array(*[F.xxhash64(F.col(f"`{c}`").isNull(), F.col(f"`{c}`")) for c in names]).alias("values")),
+                    "hashed")
     rows = hashed.count()
     if not rows:
         return []
@@ -32,18 +32,25 @@ def column_dependencies(table: DataFrame, percent: int = 1) -> list[tuple[tuple[
         """Distinct values and exceptions of each candidate ``(determinant, dependent)``."""
         if not candidates:
             return {}
-        cases = F.array(*[F.struct(F.lit(i).alias("case"), F.array(*[F.lit(x) for x in of]).cast("array<int>").alias("of"), F.lit(to).alias("to"))
+        # Columns that a determinant of fewer than two lacks are null for all rows.
+        cases = F.array(*[F.struct(*[F.lit(x).cast("int").alias(name) for name, x in
+                                     zip(("case", "to", "first", "second"), (i, to, *of, None, None))])
                           for i, (of, to) in enumerate(candidates)])
-        counts = (hashed.select("values", F.inline(cases))
-                  .groupBy("case", F.transform("of", lambda x: F.get("values", x)).alias("key"), F.get("values", F.col("to")).alias("value"))
-                  .agg(F.count("*").alias("n")))
-        kept = counts.groupBy("case", "key").agg(F.max("n").alias("kept"))
+        held = lambda name: F.get("values", F.col(name)).alias(f"{name}_value")
+        counts = (hashed.select("values", F.inline(cases)).select("case", held("first"), held("second"), held("to"))
+                  .groupBy("case", "first_value", "second_value", "to_value").agg(F.count("*").alias("n")))
+        kept = counts.groupBy("case", "first_value", "second_value").agg(F.max("n").alias("kept"))
         sums = kept.groupBy("case").agg(F.count("*"), F.sum("kept")).collect()
         return {candidates[case]: (distinct, rows - most) for case, distinct, most in sums}
 
-    columns, found = range(len(names)), {}
+    columns, found, unique = range(len(names)), {}, set()
     for size in range(3):
         decided = lambda of, to: any((x, to) in found for k in range(size) for x in combinations(of, k))
         candidates = [(of, to) for of in combinations(columns, size) for to in columns if to not in of and not decided(of, to)]
-        found |= {case: x for case, x in tried(candidates).items() if x[1] * 100 <= percent * rows}
+        # A column without repeats determines all others.
+        known = {(of, to): (rows, 0) for of, to in candidates if unique.intersection(of)}
+        results = known | tried([x for x in candidates if x not in known])
+        found |= {case: x for case, x in results.items() if x[1] * 100 <= percent * rows}
+        if not size:
+            unique = {to for (_, to), (_, exceptions) in results.items() if exceptions == rows - 1}
     return [(tuple(names[i] for i in of), names[to], *x) for (of, to), x in found.items()]
