@@ -72,22 +72,62 @@ def random_span(text: str, least: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def _random_part(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """Start and end of what looks random in a candidate."""
+    word = text[start:end]
+    if len(word) < WINDOW or not (any(c.isdigit() for c in word) and any(c.isalpha() for c in word)) or any(
+            x.fullmatch(word) for x in ALLOWED):
+        return None
+    span = random_span(word, next(least for form, least in CLASSES if form.fullmatch(word)))
+    return span and (start + span[0], start + span[1])
+
+
+def _mixed(word: str) -> bool:
+    return any(c.isdigit() for c in word) or not (word.islower() or word.isupper())
+
+
+def _rests(text: str, start: int, end: int, known: list[Span]) -> Iterator[tuple[int, int]]:
+    """What of a candidate belongs to a secret although the ``known`` spans in it leave it out: parts
+    that look random, and letters and digits that go on right before or after a key or hexadecimal
+    string. What stands before an assignment isn't part of it."""
+    at, last = start, None
+    for span in [*known, None]:
+        upto = end if span is None else max(span.start, at)
+        if upto > at and (span is None or span.kind != "assign"):
+            found = [_random_part(text, at, upto)]
+            if last and last.kind != "assign":
+                found.append((at, _RUN.match(text, at, upto).end()))
+            if span:
+                found.append((upto - _RUN.match(text[at:upto][::-1]).end(), upto))
+            found = [x for x in found if x and x[0] < x[1] and (x is found[0] or _mixed(text[x[0]:x[1]]))]
+            if found:
+                yield min(x[0] for x in found), max(x[1] for x in found)
+        if span and span.end > at:
+            at, last = span.end, span
+
+
+_RUN = re.compile(r"[A-Za-z0-9]*")
+
+
 def find_secrets(text: str) -> list[Span]:
     """All spans of one text by start, then kind; positions count code points. Spans of one
-    kind don't overlap, and a candidate that a known form covers in part isn't told again."""
+    kind don't overlap. Of a candidate that known forms cover in part, only the rest is told."""
     found = [Span("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [Span("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [Span("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known, first = sorted(found, key=lambda x: x.start), 0
     for m in _CANDIDATE.finditer(text):
-        word = m[0]
-        if not (any(c.isdigit() for c in word) and any(c.isalpha() for c in word)):
-            continue
-        if any(x.start < m.end() and m.start() < x.end for x in known) or any(x.fullmatch(word) for x in ALLOWED):
-            continue
-        least = next(least for form, least in CLASSES if form.fullmatch(word))
-        if span := random_span(word, least):
-            found.append(Span("entropy", m.start() + span[0], m.start() + span[1]))
+        start, end = m.span()
+        while first < len(known) and known[first].end <= start:
+            first += 1
+        inside = []
+        for i in range(first, len(known)):
+            if known[i].start >= end:
+                break
+            if known[i].end > start:
+                inside.append(known[i])
+        spans = _rests(text, start, end, inside) if inside else filter(None, [_random_part(text, start, end)])
+        found += [Span("entropy", *x) for x in spans]
     return sorted(found, key=lambda x: (x.start, KINDS.index(x.kind)))
 
 
