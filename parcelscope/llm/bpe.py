@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -46,7 +47,6 @@ class BytePairs:
         self.special = {x["content"]: x["id"] for x in told["added_tokens"]}
         self.ids = {as_bytes(k): v for k, v in told["model"]["vocab"].items() if k not in self.special}
         self.tokens = {v: k for k, v in self.ids.items()} | {v: k.encode() for k, v in self.special.items()}
-        self.longest = max(map(len, self.ids))
         merges = [x.split(" ") if isinstance(x, str) else x for x in told["model"]["merges"]]
         # A merge's place in the list ranks it; ``made``: the place at which each token arises.
         size = max(self.tokens) + 1
@@ -63,33 +63,47 @@ class BytePairs:
         self.size, self.pair_keys, self.pair_ranks = size, pairs[:, 0], pairs[:, 1]
         # A token that its own bytes do not merge into is never proposed.
         self.proposed = {k: v for k, v in self.ids.items() if len(k) == 1 or self.merged(k) == [v]}
+        # Lengths of the tokens that start with the same two bytes, longest first.
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.proposed:
+            lengths.setdefault(token[:2], set()).add(len(token))
+        self.lengths = {k: sorted(v, reverse=True) for k, v in lengths.items()}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, tuple[int, str, bytes]] = {}
 
     def merged(self, word: bytes) -> list[int]:
-        """Exact merging: the pair of the lowest rank first, leftmost first."""
-        none = len(self.ranks)
-        rank = lambda i: self.ranks.get((parts[i], parts[i + 1]), none)
-        parts = [word[i:i + 1] for i in range(len(word))]
-        ranks = [rank(i) for i in range(len(parts) - 1)]
-        while ranks and (least := min(ranks)) < none:
-            i = ranks.index(least)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank(i - 1)
-            if i < len(ranks):
-                ranks[i] = rank(i)
-        return [self.ids[x] for x in parts]
+        """Exact merging: the pair of the lowest rank first, leftmost first.
+
+        Pairs wait in a heap. A merge leaves its right part empty and offers the pairs that it
+        makes, so a long word costs little more for each of its bytes than a short one."""
+        end = len(word)
+        parts = [word[i:i + 1] for i in range(end)]
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        waiting = [(rank, i) for i in range(end - 1) if (rank := self.ranks.get((parts[i], parts[i + 1]))) is not None]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            j = after[i]
+            if j == end or self.ranks.get((parts[i], parts[j])) != rank:
+                continue  # one of the two has been merged since
+            parts[i], parts[j], after[i] = parts[i] + parts[j], b"", after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < end and (rank := self.ranks.get((parts[left], parts[after[left]]))) is not None:
+                    heappush(waiting, (rank, left))
+        return [self.ids[x] for x in parts if x]
 
     def proposal(self, word: bytes) -> list[int]:
         out, at, end = [], 0, len(word)
         while at < end:
-            stop = min(end, at + self.longest)
-            while word[at:stop] not in self.proposed:
-                stop -= 1
-            out.append(self.proposed[word[at:stop]])
-            at = stop
+            for size in self.lengths.get(word[at:at + 2], ()):
+                if (token := self.proposed.get(word[at:at + size])) is not None:
+                    break
+            else:
+                size, token = 1, self.proposed[word[at:at + 1]]
+            out.append(token)
+            at += size
         return out
 
     def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
