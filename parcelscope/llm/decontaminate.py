@@ -2,10 +2,10 @@
 
 Benchmark items are cut into passages and turned into TF-IDF vectors, weighted by how often
 the corpus uses each word. A randomised SVD, with its products summed over partitions, gives
-a latent space of few dimensions. Every document is then read in overlapping windows. An index
-of the items' rarer words tells which items the words around a window can hold at all; those of
-them that are not far from the window in the latent space are candidates. The index leaves out
-nothing that could pass the last test. For candidates the longest common subsequence
+a latent space of few dimensions. Every document is then read in overlapping windows, and the
+items near a window in the latent space are its candidates. An index of the items' rarer words
+only saves work: it leaves out pairs that cannot pass the last test, whatever their cosine. For
+candidates the longest common subsequence
 of words with the whole item decides, together with a look for the item's answer (its last
 sentence) where the overlap alone leaves doubt.
 
@@ -29,8 +29,10 @@ from parcelscope.llm.texts import pieces, raw_bytes, word_hashes
 
 WINDOW, STEP = 24, 12
 DIMENSIONS = 64
-BLOCK_ITEMS = 1000
-NEAR = 0.1  # least cosine of a candidate; a paraphrase that keeps only an item's common words has little more
+BLOCK_ITEMS, BLOCK_BYTES = 1000, 1 << 19
+ITEM_BYTES = 1 << 17  # of items that are multiplied in one go
+PRODUCTS = 1 << 16  # of windows and passages at once
+NEAR = 0.5  # least cosine of a candidate whose item fills a window; paraphrases of half an item mostly have it
 MET = 1 << 20  # meetings of a text's words with items that are looked at in one go
 SURE, LIKELY = 0.8, 0.5  # least overlap without and with the answer
 
@@ -69,7 +71,7 @@ class Benchmark:
     words: np.ndarray
     latent: np.ndarray
     passages: np.ndarray
-    first: np.ndarray  # each item's first passage
+    first: np.ndarray  # where each item's passages start, and the end of the last
     least: np.ndarray  # how many of its indexed words a text must have to hold half of the item
     posted: np.ndarray  # items by indexed word
     post: np.ndarray  # where each word's items start and end in ``posted``
@@ -89,11 +91,25 @@ class Benchmark:
                 place = np.where(place < at[text[part] + 1][:, None], place, len(words))
                 vector = latent[row[place]].sum(1)
                 vector /= np.maximum(np.linalg.norm(vector, axis=1, keepdims=True), 1e-9)
-                if len(part):
-                    likeness = np.maximum.reduceat(vector @ self.passages.T, self.first, axis=1)
-                    part = part[likeness[np.arange(len(part)), item[part]] >= NEAR]
+                # Beside an item shorter than the window, other words turn the vector away.
+                least = NEAR * np.sqrt(np.minimum(self.sizes[item[part]], WINDOW) / WINDOW)
+                part = part[self._likeness(vector, item[part]) >= least]
                 yield from zip(text[part].tolist(), start[part].tolist(), item[part].tolist(), strict=True)
 
+    def _likeness(self, vectors: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Cosine of each window to the nearest passage of the item beside it."""
+        times = self.first[item + 1] - self.first[item]
+        ends = np.cumsum(times)
+        out = np.empty(len(item), np.float32)
+        cuts = np.flatnonzero(np.diff((ends - times) // PRODUCTS, prepend=-1))
+        for low, high in zip(cuts, [*cuts[1:], len(item)][:len(cuts)], strict=True):
+            own = times[low:high]
+            begin = np.cumsum(own) - own
+            nth = np.arange(own.sum()) - np.repeat(begin, own)
+            passages = self.passages[np.repeat(self.first[item[low:high]], own) + nth]
+            out[low:high] = np.maximum.reduceat(np.einsum("ij,ij->i", np.repeat(vectors[low:high], own, axis=0), passages), begin)
+        return out
+
     def _able(self, row: np.ndarray, at: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same for texts ``low`` to ``high``, told by the number of indexed words alone."""
         place = np.arange(at[low], at[high])
@@ -177,42 +193,51 @@ def _word_counts(documents: DataFrame, words: np.ndarray) -> tuple[np.ndarray, i
     return counts[:-1], int(counts[-1])
 
 
-def _vectors(items: list[np.ndarray], words: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """TF-IDF rows of the items' passages, and the item of each."""
-    rows, owner = [], []
-    for i, item in enumerate(items):
-        for start in _starts(len(item)):
-            place = np.searchsorted(words, item[start:start + WINDOW])
-            rows.append(np.bincount(place, weight[place], len(words)))
-            owner.append(i)
-    return np.array(rows, np.float32).reshape(-1, len(words)), np.array(owner, int)
+def _passages(items: list[np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items' passages one after another, as places in ``words``; where each passage
+    starts among them, and where each item's passages start, with the end of the last."""
+    parts, first = [], [0]
+    for item in items:
+        place = np.searchsorted(words, item)
+        parts += [place[start:start + WINDOW] for start in _starts(len(item))]
+        first.append(len(parts))
+    sizes = np.array([len(x) for x in parts])
+    return np.concatenate(parts), np.cumsum(sizes) - sizes, np.array(first)
 
 
 def _latent_words(benchmark: DataFrame, words: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Right singular vectors of the passages' TF-IDF matrix, one row per word: two rounds
     of products with a thin matrix, each summed over the partitions of the benchmark."""
     size = min(DIMENSIONS, len(words))
+    columns = [f"v{k}" for k in range(size)]
     basis = np.random.default_rng(3).normal(size=(len(words), size)).astype(np.float32)
     for _ in range(2):
         shared = benchmark.sparkSession.sparkContext.broadcast((words, weight, basis))
 
         def product(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             words, weight, basis = shared.value
-            total = np.zeros(basis.shape)
-            for batch in pieces(batches):
-                rows, _ = _vectors([x for x in _hashes(batch["text"].to_pylist()) if len(x)], words, weight)
-                total += rows.T @ (rows @ basis)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(words))), pa.array(list(total))], ["place", "row"])
-
-        parts = benchmark.select("text").mapInArrow(product, "place bigint, row array<double>")
-        summed = (parts.select("place", F.posexplode("row").alias("k", "v")).groupBy("place", "k").agg(F.sum("v").alias("v"))
-                  .orderBy("place", "k").toPandas()["v"].to_numpy())
-        basis = np.linalg.qr(summed.reshape(len(words), size))[0].astype(np.float32)
+            weighted, total = basis * weight[:, None], np.zeros(basis.shape)
+            for batch in pieces(batches, size=ITEM_BYTES):
+                if items := [x for x in _hashes(batch["text"].to_pylist()) if len(x)]:
+                    place, start, _ = _passages(items, words)
+                    rows = np.add.reduceat(weighted[place], start)
+                    rows = np.repeat(rows, np.diff(start, append=len(place)), axis=0)
+                    order = np.argsort(place, kind="stable")
+                    used, begin = np.unique(place[order], return_index=True)
+                    total[used] += np.add.reduceat(rows[order], begin) * weight[used, None]
+            used = np.flatnonzero(total.any(1))
+            yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T)], ["place", *columns])
+
+        parts = benchmark.select("text").mapInArrow(product, ", ".join(["place bigint", *(f"{c} double" for c in columns)]))
+        found = parts.groupBy("place").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+        summed = np.zeros((len(words), size))
+        summed[found["place"].to_numpy()] = np.stack([found[c].to_numpy() for c in columns], axis=1)
+        basis = np.linalg.qr(summed)[0].astype(np.float32)
     return basis
 
 
 def _prepare(documents: DataFrame, benchmark: DataFrame) -> Benchmark | None:
-    table = benchmark.select("item_id", "text").toArrow()  # BLOCK_ITEMS or so
+    table = benchmark.select("item_id", "text").toArrow()  # a block, bounded in items and bytes
     texts = table["text"].to_pylist()
     items = _hashes(texts)
     use = [i for i, x in enumerate(items) if len(x)]
@@ -224,16 +249,20 @@ def _prepare(documents: DataFrame, benchmark: DataFrame) -> Benchmark | None:
     counts, total = _word_counts(documents, words)
     weight = np.log((total + 2) / (counts + 1)).astype(np.float32)
     latent = _latent_words(benchmark, words, weight)
-    rows_, owner = _vectors(items, words, weight)
-    passages = rows_ @ latent
+    latent *= weight[:, None]
+    place, start, first = _passages(items, words)
+    passages = np.concatenate([np.add.reduceat(latent[place[start[i]:end]], start[i:i + 1024] - start[i])
+                               for i in range(0, len(start), 1024)
+                               for end in [start[i + 1024] if i + 1024 < len(start) else len(place)]])
     passages /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
     return Benchmark(table["item_id"].combine_chunks().take(pa.array(use)), items, np.array([len(x) for x in items]), answers, words,
-                     latent * weight[:, None], passages, np.searchsorted(owner, np.arange(len(items))), *_indexed(items, words, weight))
+                     latent, passages, first, *_indexed(items, words, weight))
 
 
 def _blocks(documents: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
     benchmark = benchmark.where("text is not null").select("item_id", F.lower("text").alias("text"))
-    blocks = -(-benchmark.count() // BLOCK_ITEMS)
+    items, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(-(-items // BLOCK_ITEMS), -(-size // BLOCK_BYTES))
     for i in range(blocks):
         block = _prepare(documents, benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i))
         if block is not None:
@@ -250,8 +279,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     each item of ``benchmark (item_id, text)`` that it contains, whatever the case.
 
     ``overlap`` is the share of the item's words that the document has in order, near each
-    other; ``answer`` says whether the item's last sentence is there. Null, empty and blank
-    texts and items match nothing; repeated rows are told each.
+    other; ``answer`` says whether the item's last sentence is there. A text that shares only an
+    item's common words doesn't contain it. Null, empty and blank texts and items match nothing;
+    repeated rows are told each. Items of a word or two match by chance: leave them out.
     """
     texts = documents.select("doc_id", "text")
     kinds = (f"doc_id {dict(texts.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, "
