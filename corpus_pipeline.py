@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelscope.llm.bpe import encode_documents, read_vocabulary
 from parcelscope.llm.decontaminate import without_leaks
-from parcelscope.llm.language_id import fit_languages, identify_languages
+from parcelscope.llm.language_id import fit_languages, in_known_languages
 from parcelscope.llm.ngram_join import one_of_each_group
 from parcelscope.llm.secret_scan import mask_secrets
 from parcelscope.llm.texts import stored
@@ -21,23 +21,24 @@ from parcelscope.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the corpus has labels for."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where("not lang_rejected").select(*docs.columns)
+    """Documents in one of the languages that the corpus has labels for. Those without a text
+    or a letter go; repeated rows are judged alike."""
+    return in_known_languages(docs, fit_languages(docs))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of copies and near copies."""
+    """One document of each group of copies and near copies, that of the smallest doc_id. Rows
+    without a doc_id stay."""
     return one_of_each_group(docs)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item, word for word or paraphrased. Null texts stay."""
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets masked."""
+    """All documents, with secrets masked and ``n_chars`` as it then is. Null texts stay null."""
     return mask_secrets(docs)
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +117,18 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, clusters: int =
     return LanguageModel(languages, np.array(owner), np.concatenate(told).astype(np.float32), idf, least)
 
 
+def _nearest(texts: list[str], model: LanguageModel) -> tuple[list[str], list[float], list[bool]]:
+    """Of each text: the language, the cosine to its nearest centroid and whether it is rejected."""
+    found, scores = [], []
+    for counts in gram_counts(texts):
+        near = None
+        if counts is not None and len(model.languages):
+            near = model.centroids @ vectors(counts, model.idf)
+        found.append(UNKNOWN if near is None else model.languages[model.owner[near.argmax()]])
+        scores.append(0.0 if near is None else float(np.clip(near.max(), 0, 1)))
+    return found, scores, [x == UNKNOWN or s < model.least for x, s in zip(found, scores, strict=True)]
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``lang_rejected`` to every row of ``documents``.
 
@@ -129,19 +142,24 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     documents = documents.select(*kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in pieces(batches):
-            found, scores = [], []
-            for counts in gram_counts(strings(batch)):
-                near = None
-                if counts is not None and len(model.languages):
-                    near = model.centroids @ vectors(counts, model.idf)
-                found.append(UNKNOWN if near is None else model.languages[model.owner[near.argmax()]])
-                scores.append(0.0 if near is None else float(np.clip(near.max(), 0, 1)))
-            rejected = [x == UNKNOWN or s < model.least for x, s in zip(found, scores, strict=True)]
+            found, scores, rejected = _nearest(strings(batch), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores), pa.array(rejected)],
                                              [*batch.schema.names, "lang_pred", "lang_score", "lang_rejected"])
 
     extra = "lang_pred string, lang_score double, lang_rejected boolean"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return documents.mapInArrow(run, f"{columns}, {extra}")
+
+
+def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``documents`` that :func:`identify_languages` doesn't reject, all columns kept
+    as they are, whatever their names. Null texts and texts without a letter go."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            _, _, rejected = _nearest(strings(batch), shared.value)
+            yield batch.filter(pc.invert(pa.array(rejected, pa.bool_())))
+
+    return documents.mapInArrow(run, documents.schema)

@@ -352,5 +352,6 @@ def one_of_each_group(documents: DataFrame, gram: int = 5, percent: int = 80) ->
     groups = ngram_jaccard_groups(documents, gram, percent)
     dropped = (groups.where("doc_id is not null").groupBy("doc_id")
                .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")).where("not first").select("doc_id"))
+    digest = "_" * (1 + max(map(len, documents.columns)))  # longer than any column's name, so a new one
     return (documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
-            .withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text"))
+            .withColumn(digest, F.xxhash64("text")).dropDuplicates(["doc_id", digest]).drop(digest))
