@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelscope.functions.times import day_fraction_between
 from parcelscope.operators import orders as O
-from parcelscope.operators.frames import global_rank
+from parcelscope.operators.frames import global_rank, stored
 from parcelscope.operators.rollups import item_rollup_sellers
 from parcelscope.settings import job_dir
 from parcelscope.sources.tables import CUSTOMERS, ORDER_ITEMS, ORDERS, read_table
@@ -83,10 +83,15 @@ def _pipeline(seed: int = 7) -> Pipeline:
 
 
 def _labelled(spark, base_dir) -> DataFrame:
+    """Features and label of each delivered order, written once.
+
+    Training runs nearly two hundred stages over these rows. From files, each stage has as many
+    tasks as the rows need; on top of the joins it would have one per shuffle partition, and each
+    would report the metrics of all the joins to the driver."""
     cohort = O.label_cohort(read_table(spark, base_dir, ORDERS))
     feats = approval_features(cohort, read_table(spark, base_dir, ORDER_ITEMS),
                               read_table(spark, base_dir, CUSTOMERS))
-    return feats.withColumn("label", F.col("is_late").cast("double"))
+    return stored(feats.withColumn("label", F.col("is_late").cast("double")), "late_features")
 
 
 def train_late_model(train: DataFrame, model_path: str) -> PipelineModel:
@@ -106,18 +111,15 @@ def late_delivery_model_training(spark: SparkSession, base_dir: str,
     """Train on cohort orders bought before the hold-out date; save the model, the
     scored hold-out orders and their ROC AUC (``report``); return the saved scores."""
     model_dir = (model_dir or job_dir(spark, "late_model")).rstrip("/")
-    data = _labelled(spark, base_dir).persist()
-    try:
-        cut = F.lit(HOLDOUT_FROM).cast("timestamp_ntz")
-        train = data.where(F.col(O.PURCHASED) < cut)
-        held = data.where(F.col(O.PURCHASED) >= cut)
-        model = train_late_model(train, f"{model_dir}/model")
-        scored = score(model, held).select(
-            "order_id", F.col("is_late").cast("tinyint").alias("is_late"), "late_probability",
-            "rawPrediction", "label")
-        scored.write.mode("overwrite").parquet(f"{model_dir}/heldout_scores")
-    finally:
-        data.unpersist()
+    data = _labelled(spark, base_dir)
+    cut = F.lit(HOLDOUT_FROM).cast("timestamp_ntz")
+    train = data.where(F.col(O.PURCHASED) < cut)
+    held = data.where(F.col(O.PURCHASED) >= cut)
+    model = train_late_model(train, f"{model_dir}/model")
+    scored = score(model, held).select(
+        "order_id", F.col("is_late").cast("tinyint").alias("is_late"), "late_probability",
+        "rawPrediction", "label")
+    scored.write.mode("overwrite").parquet(f"{model_dir}/heldout_scores")
     saved = spark.read.parquet(f"{model_dir}/heldout_scores")
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(saved)

@@ -10,10 +10,12 @@ import pytest
 from parcelscope.operators import frames
 from parcelscope.operators.frames import group_rank
 from parcelscope.operators.odds import odds_ratios
+from parcelscope.plans.model import _labelled
 from parcelscope.plans.risk import (
     PENALTY, RISK_CATEGORIES, RISK_NUMBERS, chosen_orders, late_intervention_plan, late_risk_factors,
     risk_factor_rows)
 from tests.conftest import data_root
+from tests.tables import CUSTOMERS_DDL, ITEMS_DDL, ORDERS_DDL, write_catalog
 
 
 def _solved(rows, label, numbers, categories, penalty):
@@ -76,3 +78,28 @@ def test_chosen_orders_are_late_at_least_twice_as_often(spark):
     plan = late_intervention_plan(spark, os.path.join(data_root(), "sf0.1")).toPandas()
     assert len(plan) >= 1000 and plan["order_id"].is_unique
     assert plan[plan["selected"]]["is_late"].mean() >= 2 * plan["is_late"].mean()
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Joins that keep 40 shuffle partitions, as those of large tables do."""
+    conf = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _small_shop(spark):
+    orders = [(f"o{i}", f"c{i}", "delivered", f"2018-0{3 + i % 4}-02 10:00:00", f"2018-0{3 + i % 4}-02 11:00:00", None,
+               f"2018-0{3 + i % 4}-{10 + i % 9} 10:00:00", f"2018-0{3 + i % 4}-15 00:00:00") for i in range(60)]
+    items = [(f"o{i}", 1, "p", "s", "2018-03-05 00:00:00", 10.0 + i, 2.0) for i in range(60)]
+    customers = [(f"c{i}", f"u{i}", 1000 + i, "city", "SP" if i % 3 else "RJ") for i in range(60)]
+    return write_catalog(spark, {"shop_orders": (orders, ORDERS_DDL), "order_items": (items, ITEMS_DDL),
+                                 "customers": (customers, CUSTOMERS_DDL)})
+
+
+def test_training_rows_need_no_task_per_shuffle_partition(spark, many_partitions):
+    assert _labelled(spark, _small_shop(spark)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
