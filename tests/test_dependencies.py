@@ -1,7 +1,9 @@
 """Column dependencies against direct counts for every candidate."""
 
+import random
 from itertools import combinations
 
+from parcelscope.operators import dependencies
 from parcelscope.operators.dependencies import column_dependencies
 from parcelscope.plans.patterns import column_dependencies as catalogue_dependencies
 from parcelscope.sources.tables import CATALOG_TABLES
@@ -42,3 +44,20 @@ def test_planted_dependencies_and_their_exceptions(spark):
     assert found[("a", "b"), "c"] == (77, 0) and found[("a",), "d"] == (7, 2) and found[(), "e"] == (1, 1)
     assert found[("id",), "a"] == (770, 0) and (("a", "id"), "b") not in found and (("a",), "c") not in found
     assert column_dependencies(table.limit(0)) == []
+
+
+def test_only_what_part_of_the_rows_leaves_open_is_counted_in_full(spark, monkeypatch):
+    rng, whole, counted = random.Random(3), [], dependencies.counted
+
+    def noted(hashed, candidates, part=1, spread=False):
+        found = counted(hashed, candidates, part, spread)
+        if part == 1:
+            whole.extend(x for x in candidates if x[0])
+            assert found == counted(hashed, candidates, part, not spread) or () in {of for of, _ in candidates}
+        return found
+
+    monkeypatch.setattr(dependencies, "counted", noted)
+    rows = [(a, rng.randrange(40), rng.randrange(40), -a) for a in (rng.randrange(40) for _ in range(3000))]
+    found = column_dependencies(spark.createDataFrame(rows, "a int, b int, c int, d int"))
+    assert sorted(x[:2] for x in found) == [(("a",), "d"), (("d",), "a")]
+    assert sorted(whole) == [((0,), 3), ((3,), 0)]  # of 12 single and 8 double candidates
