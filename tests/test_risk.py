@@ -10,6 +10,7 @@ import pytest
 from parcelscope.operators import frames
 from parcelscope.operators.frames import group_rank
 from parcelscope.operators.odds import odds_ratios
+from parcelscope.plans import model
 from parcelscope.plans.model import _labelled
 from parcelscope.plans.risk import (
     PENALTY, RISK_CATEGORIES, RISK_NUMBERS, chosen_orders, late_intervention_plan, late_risk_factors,
@@ -103,3 +104,16 @@ def _small_shop(spark):
 
 def test_training_rows_need_no_task_per_shuffle_partition(spark, many_partitions):
     assert _labelled(spark, _small_shop(spark)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_intervention_plan_trains_on_such_rows(spark, many_partitions, monkeypatch):
+    class Trained(Exception):
+        pass
+
+    def seen(train, path):
+        raise Trained(train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(model, "train_late_model", seen)
+    with pytest.raises(Trained) as partitions:
+        late_intervention_plan(spark, _small_shop(spark))
+    assert partitions.value.args[0] <= spark.sparkContext.defaultParallelism
